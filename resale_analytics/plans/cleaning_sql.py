@@ -155,6 +155,13 @@ SELECT * FROM ({STACKED_SOLD_SQL})
 QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY seq) = 1
 """
 
+FIRST_SIGHTINGS_STREAM_SQL = f"""
+SELECT row_id, file_name, line_no, listing_id, title, condition, price, shipping, seller_name,
+       seller_feedback_pct, seller_feedback_count, product_stars, product_ratings_count, location, sold_date, page
+FROM ({_BOUND})
+QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY file_name, line_no, row_id) = 1
+"""
+
 _PARSED = f"""
 SELECT row_id, listing_id, title,
        CASE WHEN condition = 'For parts or not working' THEN 'Parts Only' ELSE condition END AS condition,
