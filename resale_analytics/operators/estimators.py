@@ -105,7 +105,18 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
     finally:
         vectors.unpersist()
     post = SQLTransformer(statement="SELECT *, expm1(__log_pred) AS prediction FROM __THIS__")
-    return PipelineModel(stages=prep.stages + [fitted, post])
+    pipeline = PipelineModel(stages=prep.stages + [fitted, post])
+    pipeline.feature_stats = stats
+    return pipeline
+
+
+def linear_weights(model: PipelineModel) -> tuple[float, list[float]] | None:
+    """(intercept, weights) when the pipeline's regressor is linear, else None."""
+    from pyspark.ml.regression import LinearRegressionModel
+    for stage in model.stages:
+        if isinstance(stage, LinearRegressionModel):
+            return float(stage.intercept), [float(w) for w in stage.coefficients.toArray()]
+    return None
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

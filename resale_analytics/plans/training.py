@@ -382,6 +382,14 @@ def train_bundle(spark: SparkSession, folder: str, quick: bool = True, out_path:
         fam = ev.mae_by_family(est.predict(model, test, ["label", "model"]), "model", "label", "prediction")
         fam.write.mode("errorifexists").parquet(f"{path}/reports/mae_by_family/target={target}")
     meta = bundle.metadata(folder, summaries, spark)
+    for target, model in models.items():
+        st = model.feature_stats
+        meta["targets"][target]["prep"] = {"numeric": st.numeric, "impute_median": st.medians,
+                                           "scale_mean": st.means, "scale_std": st.stds,
+                                           "categorical": st.categorical, "categories": st.categories}
+        linear = est.linear_weights(model)
+        if linear is not None:
+            meta["targets"][target]["linear"] = {"intercept": linear[0], "weights": linear[1]}
     bundle.save_bundle(models, meta, f"{path}/bundle")
     spark.createDataFrame([tuple(r[k] for k in ("target", "sampling", "model", "seq", "rmse", "mae", "r2",
                                                 "fit_seconds", "train_rows")) for r in sweeps], SWEEP_SCHEMA) \
@@ -389,9 +397,20 @@ def train_bundle(spark: SparkSession, folder: str, quick: bool = True, out_path:
     return path, summaries
 
 
+_BUNDLES: dict[tuple[str, str, bool], tuple[str, list[dict]]] = {}
+
+
+def trained_bundle(spark: SparkSession, folder: str, quick: bool = True) -> tuple[str, list[dict]]:
+    """The bundle of one training run per session, folder and mode."""
+    key = (spark.sparkContext.applicationId, folder, quick)
+    if key not in _BUNDLES:
+        _BUNDLES[key] = train_bundle(spark, folder, quick)
+    return _BUNDLES[key]
+
+
 def train_targets(spark: SparkSession, folder: str, quick: bool = True) -> DataFrame:
     """Train price and shipping models end to end and report one summary row per target."""
-    _, summaries = train_bundle(spark, folder, quick)
+    _, summaries = trained_bundle(spark, folder, quick)
     cols = [c.split()[0] for c in TRAIN_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(s[c] for c in cols) for s in summaries], TRAIN_SCHEMA)
 
@@ -399,12 +418,47 @@ def train_targets(spark: SparkSession, folder: str, quick: bool = True) -> DataF
 def tuned_vs_default(spark: SparkSession, folder: str, quick: bool = True) -> DataFrame:
     """Per target, the default and tuned winner's test RMSE and which one is kept."""
     rows = []
-    for target in vocab.TARGETS:
-        summary, _, _ = train_one(spark, folder, target, quick)
-        rows.append((target, summary["default_rmse"], summary["tuned_rmse"],
+    for summary in trained_bundle(spark, folder, quick)[1]:
+        rows.append((summary["target"], summary["default_rmse"], summary["tuned_rmse"],
                      "tuned" if summary["tuned"] else "default"))
     return spark.createDataFrame(rows, "target string, default_rmse double, tuned_rmse double, kept string")
 
 
 def family_of(col: str = "model"):
     return model_family(F.col(col))
+
+
+def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the trained bundle and compare its predictions with the models kept in memory."""
+    from ..sources import bundle
+    path, _ = trained_bundle(spark, folder)
+    table = clean_snapshots(spark, folder)
+    loaded, _meta = bundle.load_bundle(spark, f"{path}/bundle")
+    out = []
+    for target, model in loaded.items():
+        again, _ = bundle.load_bundle(spark, f"{path}/bundle", [target])
+        a = est.predict(model, table, ["row_id"]).withColumnRenamed("prediction", "a")
+        b = est.predict(again[target], table, ["row_id"]).withColumnRenamed("prediction", "b")
+        diff = a.join(b, "row_id").agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).collect()[0]["d"]
+        out.append((target, True, float(diff or 0.0)))
+    return spark.createDataFrame(out, "target string, loaded boolean, max_abs_diff double")
+
+
+def export_serving_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trained bundle as specs: vocabularies' constants, linear weights, band offsets."""
+    from ..sources import bundle
+    path, _ = trained_bundle(spark, folder)
+    _, meta = bundle.load_bundle(spark, f"{path}/bundle")
+    rows = []
+    for i, (target, t) in enumerate(sorted(meta.get("targets", {}).items()), start=1):
+        prep = t["prep"]
+        cats = [(c, prep["categories"][c]) for c in prep["categorical"]]
+        lin = t.get("linear") or {}
+        rows.append((i, meta.get("trained_on"), target, prep["numeric"], prep["impute_median"], prep["scale_mean"],
+                     prep["scale_std"], cats, lin.get("intercept"), lin.get("weights"),
+                     t["band_log_offsets"]["p10"], t["band_log_offsets"]["p90"], t["model"]))
+    return spark.createDataFrame(rows, "spec_id bigint, trained_on string, target string, numeric array<string>, "
+                                       "impute_median array<double>, scale_mean array<double>, "
+                                       "scale_std array<double>, categories array<struct<feature:string, "
+                                       "values:array<string>>>, intercept double, weights array<double>, "
+                                       "band_p10 double, band_p90 double, model string")
