@@ -74,9 +74,12 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def validated(body: Column) -> dict[str, Column]:
-    """Columns ``valid``, ``errors`` and the 11 features (null when invalid) of a request body."""
-    v = parse_body(body)
+def validated(v: Column) -> dict[str, Column]:
+    """Columns ``valid``, ``errors`` and the 11 features (null when invalid) of a parsed body.
+
+    ``v`` is the body already parsed by ``parse_body`` into its own column, so
+    each request's JSON is parsed once however many fields are read from it.
+    """
     obj = is_object(v)
     checks: dict[str, Column] = {}
     for name, allowed in REQUIRED_TEXT.items():

@@ -166,9 +166,12 @@ def gated_latest_specs(spark: SparkSession, folder: str) -> dict[str, sp.Spec]:
 
 
 def validate_frame(requests: DataFrame) -> DataFrame:
-    cols = rq.validated(F.col("body"))
-    return requests.select("request_id", cols["valid"].alias("valid"), cols["errors"].alias("errors"),
-                           *[cols[n].alias(n) for n in rq.FEATURE_ORDER])
+    """Validated requests: the body is parsed once, then every rule reads the parsed value."""
+    parsed = requests.select("request_id", rq.parse_body(F.col("body")).alias("__v"))
+    cols = rq.validated(F.col("__v"))
+    checked = parsed.select("request_id", cols["valid"].alias("valid"), cols["errors"].alias("errors"),
+                            *[cols[n].alias(n) for n in rq.FEATURE_ORDER])
+    return checked
 
 
 def validate_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
