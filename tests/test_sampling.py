@@ -101,3 +101,27 @@ def test_gaussian_jitter_laws(spark):
             assert r.storage_gb == 64.0  # constant column: no noise
             assert r.battery_health_pct is None  # nulls stay null
     assert any(r.is_synthetic and r.label != originals[r.source_row_id].label for r in out)
+
+
+def test_smote_laws(spark):
+    from resale_analytics.operators.neighbors import smote_regression
+    rows = _rows(spark, 300)
+    binned = rs.assign_bins(rows)
+    quotas = rs.bin_quotas(binned)
+    out = smote_regression(binned, quotas, vocab.NUMERIC, vocab.CATEGORICAL, block=64)
+    got = out.collect()
+    per_bin = {}
+    for r in got:
+        per_bin[r.bin] = per_bin.get(r.bin, 0) + 1
+    assert per_bin == {b: q for b, (_, q) in quotas.items()}
+    bounds = {}
+    for r in got:
+        if not r.is_synthetic:
+            lo, hi = bounds.get(r.bin, (r.label, r.label))
+            bounds[r.bin] = (min(lo, r.label), max(hi, r.label))
+    for r in got:
+        if r.is_synthetic:
+            lo, hi = bounds[r.bin]
+            assert lo <= r.label <= hi
+            assert r.battery_health_pct is not None  # medians filled
+    assert all(isinstance(r.seller_feedback_count, float) for r in got)
