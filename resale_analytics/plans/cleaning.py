@@ -136,6 +136,16 @@ def family_summary(table: DataFrame, families: list[str] = vocab.FAMILIES) -> Da
             .orderBy("ordinal"))
 
 
+def condition_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing count and exact median sold price per condition, in catalogue order."""
+    order = F.array(*[F.lit(c) for c in vocab.CONDITIONS])
+    return (clean_snapshots(spark, folder).groupBy("condition")
+            .agg(F.count(F.lit(1)).alias("listings"), F.median("price_cad").alias("median_price"))
+            .withColumn("ordinal", F.array_position(order, F.col("condition")).cast("int"))
+            .select("condition", "ordinal", "listings", "median_price")
+            .orderBy("ordinal"))
+
+
 def approx_family_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile price per family (rank error within 1%)."""
     table = clean_snapshots(spark, folder)

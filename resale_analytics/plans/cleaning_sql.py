@@ -236,6 +236,12 @@ GROUP BY family HAVING list_position({FAMILIES_SQL}, family) > 0
 ORDER BY ordinal
 """
 
+CONDITION_PRICE_SUMMARY_SQL = f"""
+SELECT condition, CAST(list_position({CONDITIONS_SQL}, condition) AS INT) AS ordinal,
+       count(*) AS listings, median(price_cad) AS median_price
+FROM ({CLEAN_SNAPSHOTS_SQL}) GROUP BY condition ORDER BY ordinal
+"""
+
 PROFILE_TABLE_SQL = f"""
 WITH t AS ({CLEAN_SNAPSHOTS_SQL}),
 txt AS (

@@ -75,6 +75,7 @@ CASES = [
     ("funnel_report", jobs.funnel_report, sql.FUNNEL_REPORT_SQL, ["step_no"]),
     ("family_price_summary", jobs.family_price_summary, sql.FAMILY_PRICE_SUMMARY_SQL, ["family"]),
     ("profile_table", jobs.profile_table, sql.PROFILE_TABLE_SQL, ["column_name"]),
+    ("condition_price_summary", jobs.condition_price_summary, sql.CONDITION_PRICE_SUMMARY_SQL, ["condition"]),
     ("listings_roundtrip", jobs.listings_roundtrip, sql.CLEAN_SNAPSHOTS_SQL, ["row_id"]),
     ("target_rows", jobs.target_rows, sql.TARGET_ROWS_PRICE_SQL, ["row_id"]),
 ]
