@@ -99,8 +99,12 @@ def annotate(first_sightings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
 
 
 def first_sightings(stacked: DataFrame) -> DataFrame:
-    """Step 1: the first row per listing_id in (file_name, line_no) order; null ids form one id."""
-    return first_by_key(stacked, "listing_id", ["file_name", "line_no", "row_id"])
+    """Step 1: the first row per listing_id in (file_name, line_no) order; null ids form one id.
+
+    ``sightings`` counts the rows that shared the id, so the funnel's raw count
+    needs no second pass over the stacked rows.
+    """
+    return first_by_key(stacked, "listing_id", ["file_name", "line_no", "row_id"], count_as="sightings")
 
 
 def modelling_table(annotated: DataFrame) -> DataFrame:
@@ -122,16 +126,22 @@ def funnel_report(stacked: DataFrame, annotated: DataFrame,
                   rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows remaining and dropped after each step; a row is charged to the first step it fails.
 
-    Built from three partial-aggregated counts (raw rows, first sightings and
-    rows failing each step) over a 13-row step table; no row-level data
-    reaches a single task.
+    Built from partial-aggregated counts (raw rows, repeat sightings and rows
+    failing each step) over a 13-row step table; no row-level data reaches a
+    single task. When the first sightings carry their ``sightings`` count the
+    stacked rows are not read again.
     """
-    spark = stacked.sparkSession
-    tagged = (stacked.select(F.lit(0).alias("step_no"), F.lit(1).alias("w"))
-              .unionByName(stacked.select(F.lit(1).alias("step_no"), F.lit(1).alias("w")))
-              .unionByName(annotated.select(F.lit(1).alias("step_no"), F.lit(-1).alias("w")))
-              .unionByName(annotated.where(F.col("failed_step").isNotNull())
-                           .select(F.col("failed_step").alias("step_no"), F.lit(1).alias("w"))))
+    spark = annotated.sparkSession
+    if "sightings" in annotated.columns:
+        raw = annotated.select(F.lit(0).alias("step_no"), F.col("sightings").alias("w"))
+        repeats = annotated.select(F.lit(1).alias("step_no"), (F.col("sightings") - 1).alias("w"))
+        tagged = raw.unionByName(repeats)
+    else:
+        tagged = (stacked.select(F.lit(0).alias("step_no"), F.lit(1).alias("w"))
+                  .unionByName(stacked.select(F.lit(1).alias("step_no"), F.lit(1).alias("w")))
+                  .unionByName(annotated.select(F.lit(1).alias("step_no"), F.lit(-1).alias("w"))))
+    tagged = tagged.unionByName(annotated.where(F.col("failed_step").isNotNull())
+                                .select(F.col("failed_step").alias("step_no"), F.lit(1).alias("w")))
     counts = tagged.groupBy("step_no").agg(F.sum("w").cast("bigint").alias("n"))
     steps = spark.createDataFrame(list(enumerate(rules.steps)), "step_no int, step string")
     joined = steps.join(F.broadcast(counts), "step_no", "left").fillna(0, ["n"])

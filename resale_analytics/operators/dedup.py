@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by_key(df: DataFrame, key: str | list[str], order: list[str | Column]) -> DataFrame:
-    """One row per distinct key (nulls form one key): the row first in ``order``."""
+def first_by_key(df: DataFrame, key: str | list[str], order: list[str | Column],
+                 count_as: str | None = None) -> DataFrame:
+    """One row per distinct key (nulls form one key): the row first in ``order``.
+
+    With ``count_as`` the number of rows that shared the key is kept too.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("__first"))
-    return picked.select(*[F.col("__first")[c].alias(c) for c in cols])
+    aggs = [F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("__first")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    picked = df.groupBy(*keys).agg(*aggs)
+    return picked.select(*[F.col("__first")[c].alias(c) for c in cols], *([count_as] if count_as else []))

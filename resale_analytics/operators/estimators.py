@@ -98,8 +98,10 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
         return fit_mlp(train, settings, label=label, seed=seed, stats=stats)
     stats = stats or fit_feature_stats(train)
     prep = PipelineModel(stages=preprocessing_stages(stats))
-    vectors = (prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    vectors = prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))
+    if model != "ridge":
+        vectors = vectors.repartition(training_partitions(train))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _regressor(model, settings, vectors, seed).fit(vectors)
     finally:
@@ -119,6 +121,20 @@ def linear_weights(model: PipelineModel) -> tuple[float, list[float]] | None:
     return None
 
 
+ROWS_PER_TREE_TASK = 25_000
+
+
+def training_partitions(train: DataFrame, rows_per_task: int = ROWS_PER_TREE_TASK) -> int:
+    """Partitions for tree training: about ``rows_per_task`` rows each, at most the cluster's cores.
+
+    MLlib runs several small jobs per tree level; on small inputs the per-task
+    overhead dominates, on large inputs every core gets work.
+    """
+    n = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-n // rows_per_task)))
+
+
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the raw-scale ``prediction``."""
     return model.transform(rows).select(*keep, "prediction")

@@ -211,12 +211,16 @@ def score_checked(checked: DataFrame, latest: dict[str, sp.Spec]) -> DataFrame:
 
 
 def score_request_batch(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Validate and score every stored request with the latest specs; rejected ones written apart."""
+    """Validate and score every stored request with the latest specs; rejected ones written apart.
+
+    The validated requests are written once; predictions and rejections are
+    both derived from that written table.
+    """
     latest = sp.latest_by_target(_specs(spark, folder))
-    checked = validate_frame(tables.score_requests(spark, folder))
-    scored = score_checked(checked, latest)
     path = out_path or sess.work_path(spark, "score_request_batch")
-    scored.where(F.col("valid")).write.mode("errorifexists").parquet(f"{path}/predictions")
+    validate_frame(tables.score_requests(spark, folder)).write.mode("errorifexists").parquet(f"{path}/checked")
+    checked = spark.read.parquet(f"{path}/checked")
     checked.where(~F.col("valid")).select("request_id", "errors").write.mode("errorifexists") \
         .parquet(f"{path}/rejected")
-    return scored
+    score_checked(checked, latest).write.mode("errorifexists").parquet(f"{path}/predictions")
+    return spark.read.parquet(f"{path}/predictions")

@@ -163,7 +163,16 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 
-def card_structure(pages: DataFrame) -> DataFrame:
-    """(page_key, html) pages -> one structural row per li.s-card (see CARD_SCHEMA)."""
-    ship_package(pages.sparkSession)
-    return pages.select("page_key", "html").mapInArrow(_batches, CARD_SCHEMA)
+def card_structure(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(page_key, html) pages -> one structural row per li.s-card (see CARD_SCHEMA).
+
+    Pages are hash-spread on page_key first: tokenising costs far more than
+    moving the HTML, and a page table stored in few files would otherwise be
+    parsed by few tasks.
+    """
+    spark = pages.sparkSession
+    ship_package(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism * 2,
+                          int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    return (pages.select("page_key", "html").repartition(n, "page_key")
+            .mapInArrow(_batches, CARD_SCHEMA))
