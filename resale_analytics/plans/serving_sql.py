@@ -197,3 +197,19 @@ SELECT request_id, valid, pp AS predicted_price_cad,
   trained_on
 FROM pts
 """
+
+PRED_VS_ACTUAL_GRID_SQL = f"""
+WITH s AS (
+  SELECT score AS p, actual AS a FROM ({SCORED_LISTINGS})
+  WHERE actual IS NOT NULL AND spec_id = (SELECT spec_id FROM ({LATEST_SPECS}) WHERE target = 'price_cad')),
+e AS (SELECT least(min(a), min(p)) AS lo, greatest(max(a), max(p)) AS hi FROM s),
+ax AS (SELECT lo > 0 AS log_axes,
+              CASE WHEN lo > 0 THEN ln(0.9 * lo) ELSE 0.0 END AS start,
+              CASE WHEN lo > 0 THEN ln(1.1 * hi) ELSE 1.05 * hi END AS stop FROM e),
+c AS (
+  SELECT CAST(least(greatest(floor(20 * ((CASE WHEN log_axes THEN ln(p) ELSE p END) - start) / (stop - start)), 0), 19) AS INT) AS x_cell,
+         CAST(least(greatest(floor(20 * ((CASE WHEN log_axes THEN ln(a) ELSE a END) - start) / (stop - start)), 0), 19) AS INT) AS y_cell,
+         log_axes
+  FROM s, ax)
+SELECT x_cell, y_cell, count(*) AS count, log_axes FROM c GROUP BY x_cell, y_cell, log_axes ORDER BY x_cell, y_cell
+"""

@@ -323,8 +323,11 @@ def band_calibration(spark: SparkSession, folder: str, approx_accuracy: int | No
     for target in vocab.TARGETS:
         oof = stand_in_oof(target_rows(spark, folder, target)).persist()
         offs = ev.band_offsets(oof, "label", "oof", approx_accuracy=approx_accuracy).collect()[0]
-        low, high = ev.apply_band(F.col("oof"), F.lit(offs["p10"]), F.lit(offs["p90"]))
-        cov = oof.agg(F.avg(ev.covered(F.col("label"), low, high)).alias("c")).collect()[0]["c"]
+        # low <= label <= high is the same as p10 <= residual <= p90 (expm1 and
+        # log1p are increasing); comparing residuals is exact at the band edges.
+        r = ev.log_residual(F.col("label"), F.col("oof"))
+        inside = ((r >= F.lit(offs["p10"])) & (r <= F.lit(offs["p90"]))).cast("int")
+        cov = oof.agg(F.avg(inside).alias("c")).collect()[0]["c"]
         parts.append((target, offs["rows"], offs["p10"], offs["p90"], cov))
         oof.unpersist()
     return spark.createDataFrame(parts, "target string, rows bigint, p10 double, p90 double, coverage double")

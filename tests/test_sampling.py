@@ -125,3 +125,18 @@ def test_smote_laws(spark):
             assert lo <= r.label <= hi
             assert r.battery_health_pct is not None  # medians filled
     assert all(isinstance(r.seller_feedback_count, float) for r in got)
+
+
+TRAINING_CASES = ["holdout_split", "kfold_assign", "fit_feature_stats", "band_calibration"]
+
+
+@pytest.mark.parametrize("name", TRAINING_CASES)
+def test_training_jobs_match_reference_sql(spark, tables_small, name):
+    from resale_analytics.plans import training, training_sql
+    from .frames import assert_same_rows, run_sql
+    reference = {"holdout_split": training_sql.HOLDOUT_SPLIT_PRICE_SQL,
+                 "kfold_assign": training_sql.KFOLD_ASSIGN_PRICE_SQL,
+                 "fit_feature_stats": training_sql.FIT_FEATURE_STATS_PRICE_SQL,
+                 "band_calibration": training_sql.BAND_CALIBRATION_SQL}[name]
+    df = getattr(training, name)(spark, tables_small)
+    assert_same_rows(df, run_sql(tables_small, reference), [df.columns[0]])

@@ -26,6 +26,7 @@ CASES = [
     ("parity_gate", jobs.parity_gate, sql.PARITY_GATE_SQL, ["spec_id"]),
     ("validate_requests", jobs.validate_requests, sql.VALIDATE_REQUESTS_SQL, ["request_id"]),
     ("score_request_batch", jobs.score_request_batch, sql.SCORE_REQUEST_BATCH_SQL, ["request_id"]),
+    ("pred_vs_actual_grid", jobs.pred_vs_actual_grid, sql.PRED_VS_ACTUAL_GRID_SQL, ["x_cell", "y_cell"]),
 ]
 
 
