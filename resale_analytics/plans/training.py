@@ -465,3 +465,28 @@ def export_serving_spec(spark: SparkSession, folder: str) -> DataFrame:
                                        "scale_std array<double>, categories array<struct<feature:string, "
                                        "values:array<string>>>, intercept double, weights array<double>, "
                                        "band_p10 double, band_p90 double, model string")
+
+
+def score_portable_trees(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRICE,
+                         model: str = "gbt_histogram") -> DataFrame:
+    """Test rows scored from an exported tree ensemble and published constants alone.
+
+    The boosted model is fitted on the training split, its ensemble saved and
+    read back as node and weight tables, and the test rows are scored from
+    those tables; ``model_score`` is the fitted pipeline's own score, for
+    comparison.
+    """
+    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+
+    from ..operators import portable_trees as pt
+    train, test = train_test(spark, folder, target)
+    fitted = est.fit_model(train, model)
+    ensemble = [s for s in fitted.stages if isinstance(s, (GBTRegressionModel, RandomForestRegressionModel))][0]
+    path = sess.work_path(spark, "exported_trees")
+    ensemble.write().save(path)
+    nodes, weights = pt.export_trees(spark, path)
+    portable = pt.score_trees(test, fitted.feature_stats, nodes, weights)
+    own = est.predict(fitted, test, ["row_id", "label"]).select(
+        "row_id", F.col("label").alias("actual"),
+        F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction")).alias("model_score"))
+    return portable.join(own, "row_id").select("row_id", "log_score", "score", "model_score", "actual")

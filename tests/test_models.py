@@ -88,3 +88,21 @@ def test_boosting_beats_mean_and_round_trips(spark):
     assert diff == 0.0
     with pytest.raises(bundle.EmptyBundle):
         bundle.load_bundle(spark, tempfile.mkdtemp(prefix="empty-bundle-"))
+
+
+def test_portable_trees_match_the_model(spark):
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from resale_analytics.operators import portable_trees as pt
+    rows = _rows(spark, 200)
+    model = est.fit_model(rows, "gbt_histogram", {"maxIter": 8, "maxDepth": 3})
+    gbt = [s for s in model.stages if isinstance(s, GBTRegressionModel)][0]
+    path = tempfile.mkdtemp(prefix="trees-") + "/m"
+    gbt.write().save(path)
+    nodes, weights = pt.export_trees(spark, path)
+    portable = pt.score_trees(rows, model.feature_stats, nodes, weights)
+    own = est.predict(model, rows, ["row_id"])
+    joined = portable.join(own, "row_id").collect()
+    assert len(joined) == 200
+    for r in joined:
+        assert r.score == pytest.approx(max(r.prediction, 0.0), rel=1e-9)
