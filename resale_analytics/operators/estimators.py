@@ -82,10 +82,14 @@ def _regressor(model: str, params: dict[str, Any], vectors: DataFrame, seed: int
         reg = float(params.get("alpha", 1.0)) * sd / n if n else 0.0
         return LinearRegression(solver="normal", standardization=False, regParam=reg, elasticNetParam=0.0,
                                 fitIntercept=True, **common)
+    # Execution settings only (results do not change): a larger node-group
+    # budget lets one pass over the data split more nodes, and cached node ids
+    # spare deep trees from re-walking every row from the root at each level.
+    execution = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
     if model == "random_forest":
-        return RandomForestRegressor(seed=seed, bootstrap=True, **common, **params)
+        return RandomForestRegressor(seed=seed, bootstrap=True, **common, **execution, **params)
     if model.startswith("gbt_"):
-        return GBTRegressor(seed=seed, lossType="squared", **common, **params)
+        return GBTRegressor(seed=seed, lossType="squared", **common, **execution, **params)
     raise ValueError(f"unknown model {model!r}")
 
 
@@ -99,8 +103,10 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
     stats = stats or fit_feature_stats(train)
     prep = PipelineModel(stages=preprocessing_stages(stats))
     vectors = prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))
-    if model != "ridge":
+    if model.startswith("gbt_"):
         vectors = vectors.repartition(training_partitions(train))
+    elif model == "random_forest":
+        vectors = vectors.repartition(train.sparkSession.sparkContext.defaultParallelism)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _regressor(model, settings, vectors, seed).fit(vectors)
@@ -125,10 +131,12 @@ ROWS_PER_TREE_TASK = 25_000
 
 
 def training_partitions(train: DataFrame, rows_per_task: int = ROWS_PER_TREE_TASK) -> int:
-    """Partitions for tree training: about ``rows_per_task`` rows each, at most the cluster's cores.
+    """Partitions for boosting: about ``rows_per_task`` rows each, at most the cluster's cores.
 
-    MLlib runs several small jobs per tree level; on small inputs the per-task
-    overhead dominates, on large inputs every core gets work.
+    Boosting runs several small jobs per tree level of one tree at a time; on
+    small inputs the per-task overhead dominates, on large inputs every core
+    gets work. A forest grows all its trees in each pass, so it always uses
+    every core.
     """
     n = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
