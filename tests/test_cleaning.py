@@ -15,6 +15,7 @@ from resale_analytics.plans import cleaning_sql as sql
 
 from .frames import assert_same_rows, run_sql
 
+# A made-up base listing and per-row changes, one for each funnel step exercised.
 BASE = {"listing_id": "1", "title": "Apple iPhone 11 64GB Black Unlocked", "condition": "Pre-Owned",
         "price": "C $200.00", "shipping": "Free shipping", "seller_name": "seller", "seller_feedback_pct": "99.5",
         "seller_feedback_count": "1200", "product_stars": "", "product_ratings_count": "", "location": "",
