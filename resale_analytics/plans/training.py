@@ -171,9 +171,25 @@ def test_metrics(model, test: DataFrame) -> dict[str, float]:
     return {k: row[k] for k in ("rmse", "mae", "r2")}
 
 
+_SWEEPS: dict[tuple, list[dict]] = {}
+_TUNINGS: dict[tuple, tuple] = {}
+
+
 def sweep_target(spark: SparkSession, folder: str, target: str, quick: bool = False,
                  samplers: list[str] | None = None, models: list[str] | None = None) -> list[dict]:
-    """Fit every sampler x model on the training split; metrics on the test split."""
+    """Fit every sampler x model on the training split; metrics on the test split.
+
+    One sweep per session, folder, target and grid is run; later callers (the
+    winner, the pivot, tuning, training) reuse its table.
+    """
+    key = (spark.sparkContext.applicationId, folder, target, quick, tuple(samplers or ()), tuple(models or ()))
+    if key not in _SWEEPS:
+        _SWEEPS[key] = _run_sweep(spark, folder, target, quick, samplers, models)
+    return [dict(r) for r in _SWEEPS[key]]
+
+
+def _run_sweep(spark: SparkSession, folder: str, target: str, quick: bool,
+               samplers: list[str] | None, models: list[str] | None) -> list[dict]:
     train, test = train_test(spark, folder, target)
     samplers = samplers or (QUICK_SAMPLERS if quick else SAMPLERS)
     models = models or (est.QUICK_MODELS if quick else est.MODEL_ORDER)
@@ -241,8 +257,25 @@ def rmse_pivot(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRIC
 
 
 def tune(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_settings: int,
-         seed: int = vocab.SEED) -> tuple[list[dict], dict[str, Any], DataFrame]:
+         seed: int = vocab.SEED, cache_key: tuple | None = None) -> tuple[list[dict], dict[str, Any], DataFrame]:
     """Random search scored by mean 3-fold RMSE over the resampled training rows."""
+    if cache_key is not None:
+        key = (spark.sparkContext.applicationId, *cache_key, model, sampler, n_settings, seed)
+        if key not in _TUNINGS:
+            _TUNINGS[key] = _run_tuning(spark, train, model, sampler, n_settings, seed)
+        results, params, path = _TUNINGS[key]
+        return [dict(r) for r in results], dict(params), _fold_rows(spark, path)
+    results, params, path = _run_tuning(spark, train, model, sampler, n_settings, seed)
+    return results, params, _fold_rows(spark, path)
+
+
+def _fold_rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    return rows.join(spl.kfold_assign(rows, key="__key"), "__key")
+
+
+def _run_tuning(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_settings: int,
+                seed: int) -> tuple[list[dict], dict[str, Any], str]:
     resampled = resample(train, sampler).withColumnRenamed("source_row_id", "row_id")
     path = sess.work_path(spark, f"tune_{model}_{sampler}")
     # Synthetic rows repeat source ids, so folds are cut on a fresh arrival key.
@@ -262,7 +295,7 @@ def tune(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_sett
     best = min(results, key=lambda r: (r["cv_rmse"], r["setting_no"]))
     for r in results:
         r["chosen"] = r is best
-    return results, settings[best["setting_no"] - 1], rows
+    return results, settings[best["setting_no"] - 1], path
 
 
 def tune_winner(spark: SparkSession, folder: str, quick: bool = True) -> DataFrame:
@@ -270,7 +303,8 @@ def tune_winner(spark: SparkSession, folder: str, quick: bool = True) -> DataFra
     out = []
     for w in select_winner(spark, folder).collect():
         train, _ = train_test(spark, folder, w["target"])
-        results, _, _ = tune(spark, train, w["model"], w["sampling"], 5 if quick else 30)
+        results, _, _ = tune(spark, train, w["model"], w["sampling"], 5 if quick else 30,
+                             cache_key=(folder, w["target"]))
         out += [(w["target"], r["setting_no"], r["params"], r["cv_rmse"], r["chosen"]) for r in results]
     return spark.createDataFrame(out, "target string, setting_no int, params string, cv_rmse double, chosen boolean")
 
@@ -343,7 +377,8 @@ def train_one(spark: SparkSession, folder: str, target: str, quick: bool = True)
     train, test = train_test(spark, folder, target)
     sweep = sweep_target(spark, folder, target, quick)
     best = min(sweep, key=lambda r: (r["rmse"], r["seq"]))
-    results, params, resampled = tune(spark, train, best["model"], best["sampling"], 5 if quick else 30)
+    results, params, resampled = tune(spark, train, best["model"], best["sampling"], 5 if quick else 30,
+                                      cache_key=(folder, target))
     tuned = est.fit_model(resampled, best["model"], params)
     default = est.fit_model(resampled, best["model"])
     tuned_m, default_m = test_metrics(tuned, test), test_metrics(default, test)
