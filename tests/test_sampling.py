@@ -140,3 +140,28 @@ def test_training_jobs_match_reference_sql(spark, tables_small, name):
                  "band_calibration": training_sql.BAND_CALIBRATION_SQL}[name]
     df = getattr(training, name)(spark, tables_small)
     assert_same_rows(df, run_sql(tables_small, reference), [df.columns[0]])
+
+
+def test_bins_and_quotas_match_plain_python(spark, tables_small):
+    from resale_analytics.plans import training
+    for target in vocab.TARGETS:
+        rows = training.target_rows(spark, tables_small, target)
+        labels = {r.row_id: r.label for r in rows.collect()}
+        lo, hi = min(labels.values()), max(labels.values())
+        edges = [lo + k * (hi - lo) / 5 for k in range(1, 5)] if hi > lo else []
+        raw = {i: sum(1 for e in edges if v > e) for i, v in labels.items()}
+        counts = {}
+        for b in raw.values():
+            counts[b] = counts.get(b, 0) + 1
+        mapping = rs.merge_small_bins(counts)
+        got = {r.row_id: (r.raw_bin, r.bin) for r in training.target_bins(spark, tables_small, target).collect()}
+        assert got == {i: (b, mapping[b]) for i, b in raw.items()}
+        final = {}
+        for b in got.values():
+            final[b[1]] = final.get(b[1], 0) + 1
+        top = max(final.values())
+        quota = {r.bin: (r.rows, r.quota) for r in training.balance_quota(spark, tables_small, target).collect()}
+        assert quota == {b: (n, min(top, 3 * n)) for b, n in final.items()}
+        over = training.random_oversample(spark, tables_small, target)
+        per_bin = {r.bin: r.n for r in over.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert per_bin == {b: q for b, (_, q) in quota.items()}

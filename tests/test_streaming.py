@@ -56,3 +56,21 @@ def test_scoring_stream_equals_batch(spark, tables_small):
                                      os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
     want = serve_jobs.score_request_batch(spark, tables_small)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_page_stream_equals_batch_across_batches(spark, tables_small):
+    from resale_analytics.plans import pages as page_jobs
+    scratch = tempfile.mkdtemp(prefix="stream-pages-")
+    staged = os.path.join(scratch, "staged")
+    _split_into_files(tables.result_pages(spark, tables_small), staged, ["fetched_at", "page_key"], 3)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    files = sorted(os.listdir(staged))
+    os.rename(os.path.join(staged, files[0]), os.path.join(source, files[0]))
+    jobs.page_listings_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    for name in files[1:]:
+        os.rename(os.path.join(staged, name), os.path.join(source, name))
+    got = jobs.page_listings_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    want = page_jobs.new_page_listings(spark, tables_small)
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
