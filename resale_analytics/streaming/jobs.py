@@ -93,6 +93,12 @@ def first_sightings(spark: SparkSession, out_root: str) -> DataFrame:
     return first_by_key(spark.read.parquet(out_root).drop("batch_id"), "listing_id", LISTING_ORDER)
 
 
+def clean_ingested(spark: SparkSession, out_root: str) -> DataFrame:
+    """The modelling table of an ingest output: the funnel over its first sightings."""
+    from ..operators import cleaning
+    return cleaning.modelling_table(cleaning.annotate(first_sightings(spark, out_root)))
+
+
 def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
     """First sighting of every listing id of the sold files, ingested as a stream."""
     base = sess.work_path(spark, "stream_ingest_listings")

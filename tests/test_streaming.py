@@ -46,6 +46,8 @@ def test_ingest_equals_batch_with_restart(spark, tables_small):
     want = clean_jobs.dedup_first_sighting(spark, tables_small)
     assert sorted((r.listing_id or "", r.row_id) for r in got.collect()) == \
         sorted((r.listing_id or "", r.row_id) for r in want.collect())
+    cleaned = jobs.clean_ingested(spark, out)
+    assert sorted(cleaned.collect()) == sorted(clean_jobs.clean_snapshots(spark, tables_small).collect())
 
 
 def test_scoring_stream_equals_batch(spark, tables_small):
