@@ -82,14 +82,15 @@ def _regressor(model: str, params: dict[str, Any], vectors: DataFrame, seed: int
         reg = float(params.get("alpha", 1.0)) * sd / n if n else 0.0
         return LinearRegression(solver="normal", standardization=False, regParam=reg, elasticNetParam=0.0,
                                 fitIntercept=True, **common)
-    # Execution settings only (results do not change): a larger node-group
-    # budget lets one pass over the data split more nodes, and cached node ids
-    # spare deep trees from re-walking every row from the root at each level.
-    execution = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
     if model == "random_forest":
+        # Execution settings only (results do not change): a larger node-group
+        # budget lets one pass split more nodes of the 300 trees, and cached node
+        # ids spare deep trees from re-walking every row from the root. Boosting
+        # grows one shallow tree at a time, where caching costs more than it saves.
+        execution = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
         return RandomForestRegressor(seed=seed, bootstrap=True, **common, **execution, **params)
     if model.startswith("gbt_"):
-        return GBTRegressor(seed=seed, lossType="squared", **common, **execution, **params)
+        return GBTRegressor(seed=seed, lossType="squared", **common, **params)
     raise ValueError(f"unknown model {model!r}")
 
 
