@@ -96,3 +96,35 @@ BAND_CALIBRATION_SQL = f"""
 WITH {_folds('price_cad')}, {_folds('shipping_cad')}
 SELECT * FROM ({_band('price_cad')}) UNION ALL SELECT * FROM ({_band('shipping_cad')})
 """
+
+
+def _bins(target: str) -> str:
+    """Raw equal-width bins, then the small-bin merge unrolled (five bins merge at most four times)."""
+    edges = " + ".join(f"CASE WHEN label > lo + {k} * (hi - lo) / 5 THEN 1 ELSE 0 END" for k in range(1, 5))
+    steps = []
+    for i in range(4):
+        steps.append(f"""
+c{i} AS (SELECT m.cur AS b, sum(r.n) AS n FROM map{i} m JOIN raw_counts r ON m.raw = r.b GROUP BY m.cur),
+s{i} AS (SELECT CASE WHEN (SELECT count(*) FROM c{i}) > 1 AND (SELECT min(n) FROM c{i}) < 8
+                     THEN (SELECT b FROM c{i} ORDER BY n, b LIMIT 1) END AS small),
+g{i} AS (SELECT small, (SELECT c.b FROM c{i} c WHERE c.b <> s.small
+                        ORDER BY abs(c.b - s.small), c.n DESC, c.b LIMIT 1) AS target FROM s{i} s),
+map{i + 1} AS (SELECT raw, CASE WHEN cur = (SELECT small FROM g{i}) THEN (SELECT target FROM g{i}) ELSE cur END AS cur
+              FROM map{i})""")
+    return f"""
+WITH t AS ({_target_rows(target)}),
+e AS (SELECT min(label) AS lo, max(label) AS hi FROM t),
+binned AS (SELECT row_id, CAST(CASE WHEN hi = lo THEN 0 ELSE {edges} END AS INT) AS raw_bin FROM t, e),
+raw_counts AS (SELECT raw_bin AS b, count(*) AS n FROM binned GROUP BY raw_bin),
+map0 AS (SELECT b AS raw, b AS cur FROM raw_counts),
+{",".join(steps)}
+SELECT b.row_id, b.raw_bin, CAST(m.cur AS INT) AS bin FROM binned b JOIN map4 m ON b.raw_bin = m.raw
+"""
+
+
+TARGET_BINS_PRICE_SQL = _bins("price_cad")
+
+BALANCE_QUOTA_PRICE_SQL = f"""
+WITH c AS (SELECT bin, count(*) AS rows FROM ({TARGET_BINS_PRICE_SQL}) GROUP BY bin)
+SELECT CAST(bin AS INT) AS bin, rows, least((SELECT max(rows) FROM c), 3 * rows) AS quota FROM c ORDER BY bin
+"""

@@ -127,7 +127,8 @@ def test_smote_laws(spark):
     assert all(isinstance(r.seller_feedback_count, float) for r in got)
 
 
-TRAINING_CASES = ["holdout_split", "kfold_assign", "fit_feature_stats", "band_calibration"]
+TRAINING_CASES = ["holdout_split", "kfold_assign", "fit_feature_stats", "band_calibration", "target_bins",
+                  "balance_quota"]
 
 
 @pytest.mark.parametrize("name", TRAINING_CASES)
@@ -137,7 +138,9 @@ def test_training_jobs_match_reference_sql(spark, tables_small, name):
     reference = {"holdout_split": training_sql.HOLDOUT_SPLIT_PRICE_SQL,
                  "kfold_assign": training_sql.KFOLD_ASSIGN_PRICE_SQL,
                  "fit_feature_stats": training_sql.FIT_FEATURE_STATS_PRICE_SQL,
-                 "band_calibration": training_sql.BAND_CALIBRATION_SQL}[name]
+                 "band_calibration": training_sql.BAND_CALIBRATION_SQL,
+                 "target_bins": training_sql.TARGET_BINS_PRICE_SQL,
+                 "balance_quota": training_sql.BALANCE_QUOTA_PRICE_SQL}[name]
     df = getattr(training, name)(spark, tables_small)
     assert_same_rows(df, run_sql(tables_small, reference), [df.columns[0]])
 
