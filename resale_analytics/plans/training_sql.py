@@ -128,3 +128,55 @@ BALANCE_QUOTA_PRICE_SQL = f"""
 WITH c AS (SELECT bin, count(*) AS rows FROM ({TARGET_BINS_PRICE_SQL}) GROUP BY bin)
 SELECT CAST(bin AS INT) AS bin, rows, least((SELECT max(rows) FROM c), 3 * rows) AS quota FROM c ORDER BY bin
 """
+
+_FEATURES = ("condition, location, model, carrier_status, storage_gb, seller_feedback_pct, seller_feedback_count, "
+             "product_stars, product_ratings_count, sealed, battery_health_pct")
+
+
+def _uniform(salt: str, key: str) -> str:
+    return f"((('0x' || substr(md5('42:{salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT + 0.5) / 4294967296.0)"
+
+
+def _draws(target: str) -> str:
+    return f"""
+rows_b AS (SELECT t.*, b.bin FROM ({_target_rows(target)}) t JOIN ({_bins(target)}) b USING (row_id)),
+q AS (SELECT bin, count(*) AS n FROM rows_b GROUP BY bin),
+qq AS (SELECT bin, n, least((SELECT max(n) FROM q), 3 * n) - n AS wanted FROM q),
+qs AS (SELECT bin, n, wanted, COALESCE(sum(wanted) OVER (ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM qq),
+ranked AS (SELECT row_id, bin, row_number() OVER (PARTITION BY bin ORDER BY row_id) - 1 AS rk FROM rows_b),
+draws AS (SELECT qs.bin, qs.start + g.i AS draw_id, qs.n FROM qs, LATERAL range(qs.wanted) g(i)),
+picked AS (SELECT d.draw_id, d.bin, r.row_id
+           FROM draws d JOIN ranked r ON r.bin = d.bin
+            AND r.rk = least(CAST(floor({_uniform('over', 'd.draw_id')} * d.n) AS BIGINT), d.n - 1))"""
+
+
+RANDOM_OVERSAMPLE_PRICE_SQL = f"""
+WITH {_draws('price_cad')}
+SELECT row_id AS source_row_id, bin, false AS is_synthetic, {_FEATURES}, label FROM rows_b
+UNION ALL
+SELECT p.row_id, p.bin, true, {", ".join("r." + c.strip() for c in _FEATURES.split(","))}, r.label
+FROM picked p JOIN rows_b r USING (row_id)
+"""
+
+
+def _jittered(col: str) -> str:
+    u1, u2 = _uniform(f"jitter:{col}:n1", "p.draw_id"), _uniform(f"jitter:{col}:n2", "p.draw_id")
+    noise = f"sqrt(-2 * ln({u1})) * cos({2 * 3.141592653589793!r} * {u2})"
+    value = f"r.{col}::DOUBLE + 0.05 * sd.{col} * {noise}"
+    return (f"CASE WHEN sd.{col} IS NULL OR sd.{col} = 0 OR isnan(sd.{col}) THEN r.{col}::DOUBLE "
+            f"WHEN {value} < 0 THEN 0.0 ELSE {value} END AS {col}")
+
+
+_NUMERIC_COLS = ["storage_gb", "seller_feedback_pct", "seller_feedback_count", "product_stars",
+                 "product_ratings_count", "sealed", "battery_health_pct", "label"]
+
+GAUSSIAN_JITTER_PRICE_SQL = f"""
+WITH {_draws('price_cad')},
+sd AS (SELECT {", ".join(f"stddev_samp({c}::DOUBLE) AS {c}" for c in _NUMERIC_COLS)} FROM rows_b)
+SELECT row_id AS source_row_id, bin, false AS is_synthetic, condition, location, model, carrier_status,
+       {", ".join(f"{c}::DOUBLE AS {c}" for c in _NUMERIC_COLS)} FROM rows_b
+UNION ALL
+SELECT p.row_id, p.bin, true, r.condition, r.location, r.model, r.carrier_status,
+       {", ".join(_jittered(c) for c in _NUMERIC_COLS)}
+FROM picked p JOIN rows_b r USING (row_id), sd
+"""

@@ -128,7 +128,7 @@ def test_smote_laws(spark):
 
 
 TRAINING_CASES = ["holdout_split", "kfold_assign", "fit_feature_stats", "band_calibration", "target_bins",
-                  "balance_quota"]
+                  "balance_quota", "random_oversample", "gaussian_jitter"]
 
 
 @pytest.mark.parametrize("name", TRAINING_CASES)
@@ -140,9 +140,12 @@ def test_training_jobs_match_reference_sql(spark, tables_small, name):
                  "fit_feature_stats": training_sql.FIT_FEATURE_STATS_PRICE_SQL,
                  "band_calibration": training_sql.BAND_CALIBRATION_SQL,
                  "target_bins": training_sql.TARGET_BINS_PRICE_SQL,
-                 "balance_quota": training_sql.BALANCE_QUOTA_PRICE_SQL}[name]
+                 "balance_quota": training_sql.BALANCE_QUOTA_PRICE_SQL,
+                 "random_oversample": training_sql.RANDOM_OVERSAMPLE_PRICE_SQL,
+                 "gaussian_jitter": training_sql.GAUSSIAN_JITTER_PRICE_SQL}[name]
     df = getattr(training, name)(spark, tables_small)
-    assert_same_rows(df, run_sql(tables_small, reference), [df.columns[0]])
+    keyless = name in ("random_oversample", "gaussian_jitter")  # copies repeat their source id
+    assert_same_rows(df, run_sql(tables_small, reference), None if keyless else [df.columns[0]])
 
 
 def test_bins_and_quotas_match_plain_python(spark, tables_small):
