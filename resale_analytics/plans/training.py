@@ -325,10 +325,17 @@ def oof_frame(train: DataFrame, model: str, params: dict[str, Any] | None) -> Da
 
 
 def oof_predictions(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRICE,
-                    model: str = "ridge") -> DataFrame:
-    """Every training row predicted by a model fitted on the other two folds."""
+                    model: str | None = None, params: dict[str, Any] | None = None) -> DataFrame:
+    """Every unresampled training row predicted by the final model's settings fitted on the other two folds.
+
+    Without an explicit ``model`` the settings are those chosen by the (quick)
+    training run of this session: winner model and kept parameters.
+    """
     train, _ = train_test(spark, folder, target)
-    return oof_frame(train, model, None)
+    if model is None:
+        summary = [s for s in trained_bundle(spark, folder)[1] if s["target"] == target][0]
+        model, params = summary["model"], summary.get("params") or None
+    return oof_frame(train, model, params)
 
 
 def stand_in_oof(rows: DataFrame) -> DataFrame:
