@@ -78,7 +78,7 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix that lifts small sources."""
-    return source_mixing.mix_sources(read_table(spark, folder, "documents"))
+    return source_mixing.mix_sources(read_table(spark, folder, "documents")).drop("draw")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

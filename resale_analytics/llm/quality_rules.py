@@ -134,4 +134,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", far_c
 
 def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns unchanged."""
-    return judge_quality(docs, text, lang).where("kept").select(*docs.columns)
+    judged = judge_quality(docs, text, lang)
+    # A filter is otherwise moved below the measures, with a copy of them for each use. A row number stops that.
+    row = free_name("row", judged.columns)
+    return (judged.withColumn(row, F.monotonically_increasing_id()).where(F.col("kept") & (F.col(row) >= 0))
+            .select(*docs.columns))

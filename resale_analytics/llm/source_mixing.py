@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resale_analytics.llm.shared import written
+from resale_analytics.llm.shared import free_name, written
 
 #: Slots in a cycle; weights are rounded to this many parts.
 CYCLE = 1000
@@ -72,16 +72,15 @@ def _next_pick(state: Column, slot: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS,
                 slots: int = CYCLE, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Give every document its place in the mixed order: columns key, source, block, slot, position.
+    """Give every document its place in the mixed order: columns key, draw, source, block, slot, position.
 
     ``weights`` has source and weight; by default ``tempered_weights`` of the
     sources' sizes. ``slot`` orders the blocks and ``position`` the documents
     of a block; both are longs from 0. Every document has exactly one place.
     When a source runs out, its later slots stay empty and the others keep
-    their proportions. Sources without a weight follow at the end in the same
+    their proportions. ``draw``, a hash of key and text, fixes the order within a source. Sources without a weight follow at the end in the same
     way as if they had one slot in a cycle. A null source is a source of its
-    own, null texts have length 0, and the order within a source is fixed by a
-    hash of key and text, so repeated rows get places next to each other.
+    own and null texts have length 0. Repeated rows get places next to each other.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias(key), F.col(source).cast("string").alias("source"),
@@ -107,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
              .withColumn("nth", F.row_number().over(within)))
     placed = begun.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("lane") == F.col("at")))
     begin = F.col("offset") + F.col("begun")
-    blocks = placed.select(key, "source", F.floor(begin / block_chars).alias("block"), "lane", "nth")
+    blocks = placed.select(key, "draw", "source", F.floor(begin / block_chars).alias("block"), "lane", "nth")
 
     turns = plan.groupBy("source").agg(F.max("turns").alias("turns"), F.sort_array(F.collect_list(
         F.struct("turn", "slot"))).alias("pattern")).withColumnRenamed("source", "of")
@@ -115,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     timed = blocks.join(F.broadcast(turns), blocks["source"].eqNullSafe(turns["of"]))  # one row a source
     slot = F.floor(F.col("block") / F.col("turns")) * length + F.element_at(
         F.col("pattern")["slot"], (F.col("block") % F.col("turns")).cast("int") + 1)
-    return timed.select(key, F.col("source").alias(source), "block", slot.cast("long").alias("slot"),
+    return timed.select(key, "draw", F.col("source").alias(source), "block", slot.cast("long").alias("slot"),
                         (F.col("lane") * (1 << 40) + F.col("nth") - 1).cast("long").alias("position"))
 
 
@@ -124,3 +123,18 @@ def _with_rest(weights: DataFrame, sizes: DataFrame) -> DataFrame:
     given = weights.select(F.col("source").alias("of"), "weight").where("weight > 0")
     return sizes.join(given, sizes["source"].eqNullSafe(given["of"]), "left").select(
         "source", F.coalesce("weight", F.lit(1e-9)).alias("weight"))
+
+
+def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", text: str = "text",
+                   source: str = "source") -> DataFrame:
+    """The rows of ``docs`` in the mixed order: sorted partitions, and partitions in sequence.
+
+    Written as files, they can be read one after the other as a mixed stream.
+    """
+    places = mix_sources(docs, weights, key=key, text=text, source=source)
+    slot, position, name, draw = (free_name(n, docs.columns) for n in ("slot", "position", "key", "draw"))
+    places = places.groupBy(F.col(key).alias(name), F.col("draw").alias(draw)).agg(
+        F.min("slot").alias(slot), F.min("position").alias(position))
+    same = (F.xxhash64(docs[key], docs[text]) == places[draw]) & docs[key].eqNullSafe(places[name])
+    return (docs.join(places, same).repartitionByRange(slot, position).sortWithinPartitions(slot, position)
+            .select(*docs.columns))
