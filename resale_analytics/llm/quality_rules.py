@@ -77,13 +77,13 @@ def measure(docs: DataFrame, text: str, lang: str) -> tuple[DataFrame, str]:
         (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
 
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    chars = F.aggregate(w, F.lit(0), lambda a, x: a + F.length(x))
+    chars = F.length(F.array_join(w, ""))
     rest = F.translate(F.col(t), "abcdefghijklmnopqrstuvwxyz" + GAP_CHARS, "")
     common = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v.split())))])
     listed, r = free_name("listed", df.columns), free_name("rest", df.columns)
     df = df.withColumns({r: rest, listed: common[F.col(lang)]})
-    hits = free_name("hits", df.columns)
-    df = df.withColumn(hits, F.filter(w, lambda x: F.array_contains(listed, x)))
+    hits, every = free_name("hits", df.columns), sorted({x for v in COMMON_WORDS.values() for x in v.split()})
+    df = df.withColumn(hits, F.filter(w, lambda x: x.isin(every)))
     df = df.withColumn(m, F.struct(
         n.cast("long").alias("n_words"), chars.cast("long").alias("word_chars"),
         _count_of(F.col(r), SYMBOLS).cast("long").alias("n_symbols"),
