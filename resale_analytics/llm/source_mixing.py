@@ -20,7 +20,7 @@ CYCLE = 1000
 #: Characters in a block.
 BLOCK_CHARS = 200_000
 #: Rows of a source that one task numbers.
-LANE_ROWS = 200_000
+LANE_ROWS = 5_000
 
 
 def tempered_weights(sizes: DataFrame, power: float = 0.7) -> DataFrame:
