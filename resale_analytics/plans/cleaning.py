@@ -4,7 +4,7 @@ Every function takes the session and the folder that holds the tables
 (``listing_rows``, ``snapshot_files``, ...) and returns a DataFrame.
 
 ``clean_snapshots`` materialises the modelling table once per session and
-folder (with its funnel report and column profile) under the shared work
+state of the stored rows (with its funnel report and column profile) under the shared work
 folder; later jobs read that table back with its declared schema, which also
 cuts the lineage of everything trained on it.
 """
@@ -21,7 +21,7 @@ from ..operators import cleaning, profile
 from ..operators.dedup import first_by_key
 from ..sources import snapshots, tables
 
-_CLEAN_CACHE: dict[tuple[str, str], dict[str, str]] = {}
+_CLEAN_CACHE: dict[tuple[str, str, str], dict[str, str]] = {}
 
 
 def stack_snapshots(spark: SparkSession, folder: str, mode: str | None = "sold",
@@ -43,8 +43,13 @@ def _sold_stack(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.stack_snapshots(rows, files, "sold", with_seq=False)
 
 
+def listings_version(spark: SparkSession, folder: str) -> str:
+    """Changes whenever the stored listings do, so that saved results of older rows aren't used again."""
+    return tables.version(spark, folder, "listing_rows", "snapshot_files")
+
+
 def _materialise(spark: SparkSession, folder: str) -> dict[str, str]:
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder))
     if key in _CLEAN_CACHE:
         return _CLEAN_CACHE[key]
     stacked = _sold_stack(spark, folder)

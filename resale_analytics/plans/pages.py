@@ -11,7 +11,7 @@ from ..operators import cards as cd
 from ..sources import pages as pg
 from ..sources import snapshots, tables
 
-_STRUCT: dict[tuple[str, str], str] = {}
+_STRUCT: dict[tuple[str, str, str], str] = {}
 
 SNAPSHOT_FIELDS = ["page", "listing_id", "title", "condition", "price", "shipping", "seller_name",
                    "seller_feedback_pct", "seller_feedback_count", "product_stars", "product_ratings_count",
@@ -19,8 +19,8 @@ SNAPSHOT_FIELDS = ["page", "listing_id", "title", "condition", "price", "shippin
 
 
 def card_structure(spark: SparkSession, folder: str) -> DataFrame:
-    """Structural card rows of every stored page, parsed once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Structural card rows of every stored page, parsed again when pages were added."""
+    key = (spark.sparkContext.applicationId, folder, tables.version(spark, folder, "result_pages"))
     if key not in _STRUCT:
         path = sess.work_path(spark, "card_structure")
         pg.card_structure(tables.result_pages(spark, folder)).write.mode("errorifexists").parquet(path)

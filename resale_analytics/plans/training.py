@@ -24,7 +24,7 @@ from ..operators import evaluation as ev
 from ..operators import features as feat
 from ..operators import resampling as rs
 from ..operators import splitting as spl
-from .cleaning import clean_snapshots, rows_with_label
+from .cleaning import clean_snapshots, listings_version, rows_with_label
 
 SAMPLERS = ["none", "random_over", "smotenc", "gaussian_jitter"]
 QUICK_SAMPLERS = ["none", "random_over"]
@@ -37,8 +37,8 @@ def target_rows(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRI
 
 
 def split_rows(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRICE) -> DataFrame:
-    """Target rows with their ``split`` column, written once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder, target)
+    """Target rows with their ``split`` column, written again when listings were added."""
+    key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder), target)
     if key not in _SPLITS:
         rows = target_rows(spark, folder, target)
         split = spl.holdout_split(rows)
@@ -182,7 +182,7 @@ def sweep_target(spark: SparkSession, folder: str, target: str, quick: bool = Fa
     One sweep per session, folder, target and grid is run; later callers (the
     winner, the pivot, tuning, training) reuse its table.
     """
-    key = (spark.sparkContext.applicationId, folder, target, quick, tuple(samplers or ()), tuple(models or ()))
+    key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder), target, quick, tuple(samplers or ()), tuple(models or ()))
     if key not in _SWEEPS:
         _SWEEPS[key] = _run_sweep(spark, folder, target, quick, samplers, models)
     return [dict(r) for r in _SWEEPS[key]]
@@ -260,7 +260,7 @@ def tune(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_sett
          seed: int = vocab.SEED, cache_key: tuple | None = None) -> tuple[list[dict], dict[str, Any], DataFrame]:
     """Random search scored by mean 3-fold RMSE over the resampled training rows."""
     if cache_key is not None:
-        key = (spark.sparkContext.applicationId, *cache_key, model, sampler, n_settings, seed)
+        key = (spark.sparkContext.applicationId, listings_version(spark, cache_key[0]), *cache_key, model, sampler, n_settings, seed)
         if key not in _TUNINGS:
             _TUNINGS[key] = _run_tuning(spark, train, model, sampler, n_settings, seed)
         results, params, path = _TUNINGS[key]
@@ -447,7 +447,7 @@ _BUNDLES: dict[tuple[str, str, bool], tuple[str, list[dict]]] = {}
 
 def trained_bundle(spark: SparkSession, folder: str, quick: bool = True) -> tuple[str, list[dict]]:
     """The bundle of one training run per session, folder and mode."""
-    key = (spark.sparkContext.applicationId, folder, quick)
+    key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder), quick)
     if key not in _BUNDLES:
         _BUNDLES[key] = train_bundle(spark, folder, quick)
     return _BUNDLES[key]

@@ -115,6 +115,7 @@ def write_snapshot_csv(rows: DataFrame, path: str, fields: Sequence[str] = LISTI
      .partitionBy(*partition_cols)
      .option("header", True).option("escape", '"').option("quoteAll", True)
      .option("encoding", "UTF-8").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

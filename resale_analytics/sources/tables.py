@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +33,15 @@ def model_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def parity_cases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "parity_cases")
+
+
+def version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A value that changes when a file of one of these tables is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read.
+    """
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(mark)).first()
+    return f"{count}:{total}"

@@ -13,6 +13,7 @@ batch ids, so a replay sees the same state as the first attempt.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,9 @@ def _earlier(spark: SparkSession, root: str, batch_id: int, schema: str) -> Data
     """Rows written by batches before ``batch_id`` (empty before the first batch)."""
     try:
         df = spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a failed read must not pass for an empty history
         return spark.createDataFrame([], schema)
     return df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
