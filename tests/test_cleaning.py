@@ -15,54 +15,49 @@ from resale_analytics.plans import cleaning_sql as sql
 
 from .frames import assert_same_rows, run_sql
 
-# A made-up base listing and per-row changes, one for each funnel step exercised.
-BASE = {"listing_id": "1", "title": "Apple iPhone 11 64GB Black Unlocked", "condition": "Pre-Owned",
-        "price": "C $200.00", "shipping": "Free shipping", "seller_name": "seller", "seller_feedback_pct": "99.5",
-        "seller_feedback_count": "1200", "product_stars": "", "product_ratings_count": "", "location": "",
-        "sold_date": "", "page": "1"}
-CHANGES = [
-    {"sold_date": "7 Jul 2026"},
-    {"listing_id": "2", "title": "Case for Apple iPhone 11 64GB"},
-    {"listing_id": "3", "title": "Lot of 5 iPhone 11 64GB"},
-    {"listing_id": "4", "price": "C $100 to C $300"},
-    {"listing_id": "5", "title": "iPhone 11 64GB cracked screen"},
-    {"listing_id": "6", "title": "Samsung Galaxy S10 64GB"},
-    {"listing_id": "7", "price": "C $99,999.00"},
-    {},
-]
-
-
-def _stacked(spark):
-    rows = []
-    for i, change in enumerate(CHANGES):
-        r = {**BASE, **change}
-        rows.append((i, "raw/sold_2026-07-07_shard000.csv", i + 1, *[r[f] for f in vocab.RAW_FIELDS]))
-    cols = "row_id bigint, file_name string, line_no int, " + ", ".join(f"{f} string" for f in vocab.RAW_FIELDS)
-    return spark.createDataFrame(rows, cols)
-
-
-def test_funnel_on_examples(spark):
-    stacked = _stacked(spark)
+# One listing that passes every step, and for each step what makes a copy of it fail just there. Invented rows.
+SOUND = dict.fromkeys(vocab.RAW_FIELDS, None) | {
+    "title": "iPhone 13 Pro 256 GB graphite, unlocked, 91% BH", "condition": "Open Box", "price": "C $748.50",
+    "shipping": "+C $14.25 shipping", "seller_feedback_pct": "97.1", "seller_feedback_count": "312.9",
+    "sold_date": "19 May 2026", "location": "Japan"}
+FAILING = {
+    "unique listing_id": {"listing_id": "sound"},
+    "mentions iphone": {"title": "Pixel 8 Pro 256 GB"},
+    "not accessory": {"title": "Charger for iPhone 13 Pro 256 GB"},
+    "not damaged": {"title": "iPhone 13 Pro 256 GB, back is broken"},
+    "not multi-device lot": {"title": "iPhone 13 Pro 256 GB 3 pcs"},
+    "known single model": {"title": "iPhone 3G 256 GB"},
+    "known condition": {"condition": "open box"},
+    "sold within 12 months": {"sold_date": "7 Jul 2025"},
+    "has storage in title": {"title": "iPhone 13 Pro graphite"},
+    "has single price": {"price": "C $700.00 to C $800.00"},
+    "price within bounds": {"price": "C $4,000.01"},
+    "has seller feedback": {"seller_feedback_pct": None},
+}
+
+
+def _listings(spark, *changes):
+    rows = [(i, "raw/sold_2026-06-01_shard000.csv", i + 1, *({**SOUND, **c}[f] for f in vocab.RAW_FIELDS))
+            for i, c in enumerate(changes)]
+    return spark.createDataFrame(rows, "row_id bigint, file_name string, line_no int, "
+                                 + ", ".join(f"{f} string" for f in vocab.RAW_FIELDS))
+
+
+def test_each_step_drops_its_own_row(spark):
+    stacked = _listings(spark, {"listing_id": "sound"}, *[{"listing_id": step} | c for step, c in FAILING.items()])
     annotated = cleaning.annotate(cleaning.first_sightings(stacked))
-    table = cleaning.modelling_table(annotated).collect()
-    assert len(table) == 1
-    row = table[0]
-    assert row.row_id == 0 and row.model == "11" and row.storage_gb == 64.0
-    assert row.carrier_status == "Unlocked" and row.location == "Canada"
-    assert row.price_cad == 200.0 and row.shipping_cad == 0.0 and row.sealed == 0
-    assert row.sold_date == dt.date(2026, 7, 7)
-    assert [c for c in table[0].asDict()] == schema.MODEL_TABLE_COLUMNS
-    funnel = cleaning.funnel_report(stacked, annotated).collect()
-    assert [r.remaining for r in funnel] == [8, 7, 6, 5, 4, 3, 3, 3, 3, 3, 2, 1, 1]
-    assert [r.step for r in funnel] == vocab.FUNNEL_STEPS
-    assert sum(r.dropped for r in funnel) == 7
-
-
-def test_invalid_first_sighting_hides_later_valid_one(spark):
-    stacked = _stacked(spark).where(F.col("row_id").isin(0, 7))
-    flipped = stacked.withColumn("title", F.when(F.col("row_id") == 0, F.lit("Case for iPhone 11 64GB"))
-                                 .otherwise(F.col("title")))
-    assert cleaning.clean(flipped).count() == 0
+    funnel = {r.step: r.dropped for r in cleaning.funnel_report(stacked, annotated).collect()}
+    assert funnel == {"raw": 0} | dict.fromkeys(FAILING, 1)
+    assert list(funnel) == vocab.FUNNEL_STEPS
+    (row,) = cleaning.modelling_table(annotated).collect()
+    assert list(row.asDict()) == schema.MODEL_TABLE_COLUMNS
+    assert (row.model, row.storage_gb, row.carrier_status, row.battery_health_pct) == ("13 Pro", 256.0, "Unlocked", 91.0)
+    assert (row.price_cad, row.shipping_cad, row.seller_feedback_count) == (748.5, 14.25, 312)
+    assert (row.location, row.sold_date) == ("Japan", dt.date(2026, 5, 19))
+
+
+def test_a_failing_first_sighting_hides_later_ones(spark):
+    assert cleaning.clean(_listings(spark, {"listing_id": "a", "price": "Best offer"}, {"listing_id": "a"})).count() == 0
 
 
 CASES = [
