@@ -14,7 +14,8 @@ state at each border, then the choices within each chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -64,7 +65,7 @@ def _costs(role: int) -> np.ndarray:
 STEP = [_costs(role) for role in range(4)]
 
 
-def summary(roles: list[int]) -> np.ndarray:
+def summary(roles: Sequence[int]) -> np.ndarray:
     """Least cost from each state to each state over the turns."""
     total = np.where(np.eye(4, dtype=bool), 0, FAR)
     for role in roles:
@@ -72,7 +73,7 @@ def summary(roles: list[int]) -> np.ndarray:
     return total
 
 
-def repair(roles: list[int], begin: int, end: int) -> list[tuple[int, str]]:
+def repair(roles: Sequence[int], begin: int, end: int) -> list[tuple[int, str]]:
     """Role and action of each turn on a cheapest way from state ``begin`` to ``end``."""
     costs, back = np.full(4, FAR, np.int64), []
     costs[begin] = 0
@@ -105,6 +106,26 @@ def borders(chunks: list[np.ndarray]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+# Most conversations are short and share their sequence of roles with many others.
+@lru_cache(maxsize=2000)
+def _summary_of(roles: tuple[int, ...]) -> list[int]:
+    return summary(roles).ravel().tolist()
+
+
+@lru_cache(maxsize=2000)
+def _repair_of(roles: tuple[int, ...], begin: int, end: int) -> list[dict[str, str]]:
+    return [{"role": STATES[state], "action": action} for state, action in repair(roles, begin, end)]
+
+
+def _places(costs: Sequence[Sequence[int]], sizes: Sequence[int]) -> list[dict[str, int]]:
+    """For each chunk of a conversation: the states around it, the turns before it and those in all."""
+    found, offset, total = [], 0, int(sum(sizes))
+    for (begin, end), size in zip(borders([np.array(c).reshape(4, 4) for c in costs]), sizes):
+        found.append({"begin": begin, "end": end, "offset": offset, "total": total})
+        offset += int(size)
+    return found
+
+
 def format_chats(turns: DataFrame, chat: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text") -> DataFrame:
     """Repair and render every conversation, one row for each given turn.
@@ -131,25 +152,23 @@ def format_chats(turns: DataFrame, chat: str = "conv_id", turn: str = "turn", ro
 
     @F.pandas_udf("array<long>")
     def costs(codes: pd.Series) -> pd.Series:
-        return codes.map(lambda c: summary(list(c)).ravel().tolist())
+        return codes.map(lambda c: _summary_of(tuple(c)))
 
-    def ends(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("chunk")
-        found = borders([np.array(c).reshape(4, 4) for c in group["costs"]])
-        return group[["conv_id", "chunk"]].assign(
-            begin=[a for a, _ in found], end=[b for _, b in found],
-            offset=group["n"].cumsum() - group["n"], total=group["n"].sum())
+    @F.pandas_udf("array<struct<begin int, end int, offset long, total long>>")
+    def ends(costs: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([_places(c, n) for c, n in zip(costs, sizes)])
 
     # One small row for each chunk; only conversations longer than a chunk have several.
-    states = (chunks.select("conv_id", "chunk", costs(F.col("given")["code"]).alias("costs"), F.size("given").alias("n"))
-              .groupBy("conv_id").applyInPandas(
-                  ends, "conv_id long, chunk long, begin int, end int, offset long, total long")
-              .withColumnsRenamed({"conv_id": "of", "chunk": "at"}))
+    of_chunk = F.struct("chunk", F.size("given").cast("long").alias("n"), costs(F.col("given")["code"]).alias("costs"))
+    states = (chunks.select("conv_id", of_chunk.alias("part")).groupBy("conv_id")
+              .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+              .withColumn("ends", ends(F.col("parts")["costs"], F.col("parts")["n"]))
+              .select(F.col("conv_id").alias("of"), F.inline(F.arrays_zip(F.col("parts")["chunk"].alias("at"), "ends")))
+              .select("of", "at", "ends.*"))
 
     @F.pandas_udf("array<struct<role string, action string>>")
     def choices(codes: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
-        return pd.Series([[{"role": STATES[state], "action": action} for state, action in repair(list(c), b, e)]
-                          for c, b, e in zip(codes, begin, end)])
+        return pd.Series([_repair_of(tuple(c), b, e) for c, b, e in zip(codes, begin, end)])
 
     same = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("chunk") == F.col("at"))
     made = chunks.join(states, same).withColumn("made", choices(F.col("given")["code"], "begin", "end"))
