@@ -86,25 +86,23 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _iter(node: _Node):
-    """Descendant elements in document order."""
-    for child in node.children:
-        if isinstance(child, _Node):
-            yield child
-            yield from _iter(child)
+def _inside(node: _Node) -> Iterator[_Node | str]:
+    """Elements and text pieces below ``node`` in document order, however deep the page nests them."""
+    waiting = node.children[::-1]
+    while waiting:
+        item = waiting.pop()
+        yield item
+        if isinstance(item, _Node):
+            waiting += item.children[::-1]
 
 
-def _pieces(node: _Node, out: list[str]) -> list[str]:
-    for child in node.children:
-        if isinstance(child, _Node):
-            _pieces(child, out)
-        else:
-            out.append(child)
-    return out
+def _iter(node: _Node) -> Iterator[_Node]:
+    """Descendant elements in document order."""
+    return (item for item in _inside(node) if isinstance(item, _Node))
 
 
 def text_of(node: _Node) -> str:
-    joined = " ".join(s for s in (p.strip() for p in _pieces(node, [])) if s)
+    joined = " ".join(item for item in _inside(node) if isinstance(item, str))
     return _WS.sub(" ", joined).strip()
 
 

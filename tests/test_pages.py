@@ -92,53 +92,24 @@ def test_abbreviated_count(spark):
     assert [r[0] for r in df.select(cd.abbreviated_count(F.col("t"))).collect()] == [20100, 1584, 32300, 1500000, None]
 
 
-def _python_fields(card: dict, conditions: set[str]):
-    """The card field rules written out in plain Python, one card at a time."""
-    import re
-    if not (card["has_id"] and card["title"] and card["price"] is not None):
-        return None
-    cond = ship = loc = None
-    for t in card["styled"]:
-        if cond is None and t in conditions:
-            cond = t
-        elif ship is None and "shipping" in t.lower():
-            ship = t
-        elif loc is None and t.startswith("from "):
-            loc = t[5:]
-    name = pct = count = None
-    for row in card["attr_rows"]:
-        m = re.match(r"^([0-9.]+)% positive \(([0-9.,]+[KM]?)\)$", row[1]) if len(row) == 2 else None
-        if m:
-            from decimal import Decimal
-            text = m.group(2).replace(",", "")
-            mult = {"K": 1000, "M": 1000000}.get(text[-1:], 1)
-            name, pct, count = row[0], m.group(1), int(Decimal(text.rstrip("KM")) * mult)
-            break
-    stars = ratings = None
-    sm = re.search(r"([0-9.]+) out of 5", card["star"] or "")
-    if sm:
-        stars = sm.group(1)
-        for t in card["spans"]:
-            rm = re.match(r"^([0-9,]+) product ratings?$", t)
-            if rm:
-                ratings = rm.group(1).replace(",", "")
-                break
-    cm = re.match(r"^sold\s+(.+)$", card["caption"] or "", re.I)
-    return (card["page_key"], card["position"], card["listing_id"], card["title"], cond, card["price"], ship,
-            name, pct, count, stars, ratings, loc, cm.group(1) if cm else None)
-
-
-def test_card_fields_match_plain_python_on_stored_pages(spark, tables_small):
-    from resale_analytics import vocab
-    from resale_analytics.sources import tables
-    pages = tables.result_pages(spark, tables_small)
-    conditions = set(vocab.CONDITIONS) | {vocab.RAW_PARTS_CONDITION}
-    expected = []
-    for r in pages.select("page_key", "html").collect():
-        for card in pg.parse_cards(r.page_key, r.html):
-            row = _python_fields(card, conditions)
-            if row is not None:
-                expected.append(row)
-    got = [tuple(r) for r in cd.card_fields(pg.card_structure(pages)).collect()]
-    assert sorted(got, key=lambda t: (t[0], t[1])) == sorted(expected, key=lambda t: (t[0], t[1]))
-    assert len(got) > 0
+def test_card_wording_at_its_limits(spark):
+    page = "<ul>" + "".join([
+        card("201", "nearly a seller", seller=("shop_a", "99% positive")),
+        card("202", "millions", seller=("shop_b", "100% positive (2.05M)"), caption="Ended 3 Jul 2026"),
+        card("203", "one rating", stars="5.0 out of 5 stars", ratings="1 product rating", caption="sold yesterday"),
+        card("204", "sold without a date", caption="Sold", spans=["FREE SHIPPING", "+C $5 shipping", "from "]),
+    ]) + "</ul>"
+    pages = spark.createDataFrame([(1, page)], "page_key bigint, html string")
+    got = {r.listing_id: r for r in cd.card_fields(pg.card_structure(pages)).collect()}
+    assert got["201"].seller_name is None and got["201"].seller_feedback_count is None
+    assert (got["202"].seller_feedback_pct, got["202"].seller_feedback_count) == ("100", 2_050_000)
+    assert got["202"].sold_date is None
+    assert (got["203"].product_stars, got["203"].product_ratings_count) == ("5.0", "1")
+    assert got["203"].sold_date == "yesterday"
+    assert got["204"].sold_date is None and got["204"].shipping == "FREE SHIPPING"
+
+
+def test_deeply_nested_page(spark):
+    page = "<div>" * 5000 + "<ul>" + card("301", "at the bottom") + "</ul>"
+    pages = spark.createDataFrame([(1, page)], "page_key bigint, html string")
+    assert [r.title for r in cd.card_fields(pg.card_structure(pages)).collect()] == ["at the bottom"]
