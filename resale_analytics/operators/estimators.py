@@ -32,6 +32,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,10 +105,8 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
     stats = stats or fit_feature_stats(train)
     prep = PipelineModel(stages=preprocessing_stages(stats))
     vectors = prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))
-    if model.startswith("gbt_"):
-        vectors = vectors.repartition(training_partitions(train))
-    elif model == "random_forest":
-        vectors = vectors.repartition(train.sparkSession.sparkContext.defaultParallelism)
+    if model != "ridge":
+        vectors = in_fixed_places(vectors, ROWS_PER_FOREST_TASK if model == "random_forest" else ROWS_PER_TREE_TASK)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _regressor(model, settings, vectors, seed).fit(vectors)
@@ -128,20 +127,22 @@ def linear_weights(model: PipelineModel) -> tuple[float, list[float]] | None:
     return None
 
 
-ROWS_PER_TREE_TASK = 25_000
+#: A forest grows many trees in each pass, so fewer rows keep a task busy. Boosting runs several small
+#: jobs for each level of one tree.
+ROWS_PER_TREE_TASK, ROWS_PER_FOREST_TASK = 25_000, 2_500
 
 
-def training_partitions(train: DataFrame, rows_per_task: int = ROWS_PER_TREE_TASK) -> int:
-    """Partitions for boosting: about ``rows_per_task`` rows each, at most the cluster's cores.
+def in_fixed_places(vectors: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal the rows out by their content, so that samples drawn by partition don't depend on the cluster.
 
-    Boosting runs several small jobs per tree level of one tree at a time; on
-    small inputs the per-task overhead dominates, on large inputs every core
-    gets work. A forest grows all its trees in each pass, so it always uses
-    every core.
+    The number of partitions follows from the number of rows alone. Rounding
+    keeps the last digits of the fitted means, which vary with the order of
+    summation, from moving a row.
     """
-    n = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-n // rows_per_task)))
+    place = F.xxhash64(F.transform(vector_to_array("features"), lambda x: F.round(x, 6)), F.round("__z", 6))
+    parts = max(1, -(-vectors.count() // rows_per_task))
+    return (vectors.withColumn("__place", place).repartition(parts, "__place").sortWithinPartitions("__place")
+            .drop("__place"))
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
