@@ -171,62 +171,64 @@ def _arrow_type(dt):
     return to_arrow_type(dt)
 
 
+def _average(results: list) -> list[np.ndarray]:
+    """The partitions' states, each weighted by its rows."""
+    weights = np.array([r["n"] for r in results], float)
+    states = [_unpack(r["state"]) for r in results]
+    return [np.tensordot(weights / weights.sum(), np.stack(same), axes=1) for same in zip(*states)]
+
+
+def _trained(rows: DataFrame, params: list[np.ndarray], settings: dict, seed: int) -> Iterator[list[np.ndarray]]:
+    """The network's parameters after each epoch over ``rows``."""
+    moments = [np.zeros_like(p) for p in params * 2]
+    state = [*params, *moments, np.zeros(1)]
+    for epoch in range(settings.get("epochs", 300)):
+        run = _epoch_fn(_pack(state), settings.get("lr", 1e-3), settings.get("batch_size", 256), seed, epoch)
+        state = _average(rows.mapInArrow(run, "n bigint, state binary").collect())
+        yield state[:len(params)]
+
+
+def _held_out_loss(rows: DataFrame, params: list[np.ndarray]) -> float:
+    total = rows.mapInArrow(_loss_fn(_pack(params)), "sse double, n bigint").agg(F.sum("sse"), F.sum("n")).first()
+    return total[0] / total[1]
+
+
+#: Partitions that train side by side. Fixed, as the model depends on it.
+WORKERS = 8
+
+
 def fit_mlp(train: DataFrame, settings: dict, label: str = "label", seed: int = 42,
-            stats: FeatureStats | None = None) -> MLPModel:
+            stats: FeatureStats | None = None, workers: int = WORKERS) -> MLPModel:
+    """Fit the network; the same rows, seed and ``workers`` give the same model however ``train`` is partitioned."""
     spark = train.sparkSession
     sess.ship_package(spark)
     stats = stats or fit_feature_stats(train)
     prep = PipelineModel(stages=preprocessing_stages(stats))
-    keyed = train.withColumn("__k", F.monotonically_increasing_id())
     path = sess.work_path(spark, "mlp_rows")
-    (prep.transform(keyed).select("__k", vector_to_array("features").alias("x"),
-                                  F.log1p(F.col(label)).alias("z"))
-     .write.mode("errorifexists").parquet(path))
-    rows = spark.read.parquet(path)
-    zs = rows.agg(F.avg("z").alias("m"), F.stddev_pop("z").alias("s")).collect()[0]
-    mean, std = float(zs["m"]), float((zs["s"] or 0.0) + 1e-9)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    data = (rows.withColumn("y", (F.col("z") - mean) / std)
-            .withColumn("__val", uniform(seed, "mlp_val", F.col("__k")) < 0.1))
-    fit_rows = (data.where(~F.col("__val")).repartition(parts, "__k")
-                .withColumn("pid", F.spark_partition_id()).select("pid", "x", "y")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    val_rows = data.where(F.col("__val")).select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    width = len(stats.slot_names())
-    sizes = [width, *settings.get("hidden", [128, 64]), 1]
-    params = _init(sizes, seed)
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    t = 0.0
-    best, best_params, stale = np.inf, [p.copy() for p in params], 0
-    n_val = val_rows.count()
-    for epoch in range(int(settings.get("epochs", 300))):
-        state = _pack(params + m + v + [np.array([t])])
-        results = fit_rows.mapInArrow(_epoch_fn(state, float(settings.get("lr", 1e-3)),
-                                                int(settings.get("batch_size", 256)), seed, epoch),
-                                      "n bigint, state binary").collect()
-        total = sum(r["n"] for r in results)
-        if total == 0:
-            break
-        acc = None
-        for r in results:
-            arrays = _unpack(r["state"])
-            w = r["n"] / total
-            acc = [a * w for a in arrays] if acc is None else [x + a * w for x, a in zip(acc, arrays)]
-        n_p = len(params)
-        params, m, v = acc[:n_p], acc[n_p:2 * n_p], acc[2 * n_p:3 * n_p]
-        t = float(acc[-1][0])
-        if n_val == 0:
-            best_params = [p.copy() for p in params]
-            continue
-        loss_rows = val_rows.mapInArrow(_loss_fn(_pack(params)), "sse double, n bigint").collect()
-        vloss = sum(r["sse"] for r in loss_rows) / max(1, sum(r["n"] for r in loss_rows))
-        if vloss < best - 1e-5:
-            best, best_params, stale = vloss, [p.copy() for p in params], 0
-        else:
-            stale += 1
-            if stale >= int(settings.get("patience", 25)):
-                break
-    fit_rows.unpersist()
-    val_rows.unpersist()
-    return MLPModel(stats, best_params, mean, std)
+    vectors = prep.transform(train).select(vector_to_array("features").alias("x"), F.log1p(F.col(label)).alias("z"))
+    vectors.write.mode("errorifexists").parquet(path)
+    # A row's place depends on its raw content alone; equal rows are interchangeable.
+    rows = spark.read.parquet(path).withColumn("place", F.xxhash64(F.transform("x", lambda v: F.round(v, 6)),
+                                                                   F.round("z", 6)))
+    mean, std = rows.agg(F.avg("z"), F.stddev_pop("z") + 1e-9).first()
+    rows = rows.withColumn("y", (F.col("z") - mean) / std)
+    held_out = uniform(seed, "held out", F.col("place")) < 0.1
+    fit_rows = (rows.where(~held_out).repartition(workers, "place").sortWithinPartitions("place")
+                .select(F.spark_partition_id().alias("pid"), "x", "y").persist(StorageLevel.MEMORY_AND_DISK))
+    check_rows = rows.where(held_out).select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    best = _init([len(stats.slot_names()), *settings.get("hidden", [128, 64]), 1], seed)
+    try:
+        if not fit_rows.isEmpty():
+            few = check_rows.isEmpty()  # too few rows to hold any out: the last epoch counts
+            least, waited = np.inf, 0
+            for params in _trained(fit_rows, best, settings, seed):
+                loss = -np.inf if few else _held_out_loss(check_rows, params)
+                waited = 0 if few or loss < least - 1e-5 else waited + 1
+                if waited == 0:
+                    least, best = loss, params
+                if waited == settings.get("patience", 25):
+                    break
+    finally:
+        fit_rows.unpersist()
+        check_rows.unpersist()
+    return MLPModel(stats, best, mean, std)

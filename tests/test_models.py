@@ -106,3 +106,17 @@ def test_portable_trees_match_the_model(spark):
     assert len(joined) == 200
     for r in joined:
         assert r.score == pytest.approx(max(r.prediction, 0.0), rel=1e-9)
+
+
+@pytest.mark.parametrize("model, settings", [
+    ("random_forest", {"numTrees": 5, "maxDepth": 6}),
+    ("gbt_subsampled", {"maxIter": 4, "maxDepth": 3}),
+    ("mlp_regressor", {"epochs": 3, "hidden": [8]}),
+])
+def test_fits_do_not_depend_on_partitioning(spark, model, settings):
+    rows = _rows(spark, 150)
+    found = []
+    for parts in (1, 3):
+        fitted = est.fit_model(rows.repartition(parts), model, settings)
+        found.append([r.prediction for r in est.predict(fitted, rows, ["row_id"]).orderBy("row_id").collect()])
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
