@@ -7,12 +7,12 @@ the model pattern consumes the slash and ends the family token with a word
 boundary; the two differ only before an underscore.
 """
 
+from ..functions.text import battery_pattern, model_pattern
+
 WS = r"[\s\p{Z}]"
 
-MODEL_RE = (rf"(?i)(?:iphone{WS}*|/{WS}*)(air|xs|xr|x|8|1[1-7]e?)\b"
-            rf"[\s\p{{Z}}\-]*(pro{WS}*max|pro|plus|max|mini)?")
-BATTERY_RE = (rf"(?i)([0-9]{{2,3}}){WS}*%{WS}*(?:battery|batt\b|bh\b)"
-              rf"|batt(?:ery)?{WS}*(?:health)?{WS}*[:\-]?{WS}*([0-9]{{2,3}}){WS}*%")
+MODEL_RE = model_pattern(end=r"\b")
+BATTERY_RE = battery_pattern()
 ACCESSORY_RE = (r"(?i)\b(?:case|cover|screen protector|protector|lens|charger|cable|box only|"
                 r"empty box|back glass|housing|bezel|digitizer|battery)\b")
 DAMAGE_RE = r"(?i)crack|broken|no face ?id"
@@ -80,8 +80,7 @@ def _storage(col: str) -> str:
 
 
 def _battery(col: str) -> str:
-    g = (f"TRY_CAST(COALESCE(NULLIF(regexp_extract({col}, '{BATTERY_RE}', 1), ''), "
-         f"NULLIF(regexp_extract({col}, '{BATTERY_RE}', 2), '')) AS DOUBLE)")
+    g = f"TRY_CAST(regexp_extract(regexp_extract({col}, '{BATTERY_RE}'), '[0-9]+') AS DOUBLE)"
     return f"CASE WHEN {g} BETWEEN 50 AND 100 THEN {g} END"
 
 
