@@ -66,8 +66,15 @@ def _number(v: Column, name: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or null when it is not one valid JSON value.
+
+    The parser ignores what follows a complete value. So the body is parsed as
+    the first of two items in a list, and the second, its own digest, must be there.
+    """
+    digest = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == digest
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -107,14 +107,14 @@ def first_sightings(stacked: DataFrame) -> DataFrame:
     return first_by_key(stacked, "listing_id", ["file_name", "line_no", "row_id"], count_as="sightings")
 
 
-def modelling_table(annotated: DataFrame) -> DataFrame:
-    """Survivors of the funnel as the 16 declared columns of the modelling table."""
+def modelling_table(annotated: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Survivors of the funnel as the 16 declared columns of the modelling table, after the columns in ``also``."""
     out = annotated.where(F.col("failed_step").isNull())
     cols = []
     for f in schema.MODEL_TABLE_SCHEMA.fields:
         src = f.name if f.name in ("row_id", "listing_id") else "_" + f.name
         cols.append(F.col(src).cast(f.dataType).alias(f.name))
-    return out.select(*cols)
+    return out.select(*also, *cols)
 
 
 def clean(stacked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -60,7 +60,8 @@ DEFAULTS: dict[str, dict[str, Any]] = {
 GRIDS: dict[str, dict[str, list]] = {
     "ridge": {"alpha": [10 ** (-3 + 6 * i / 24) for i in range(25)]},
     "gbt_histogram": {"stepSize": [0.02, 0.05, 0.1, 0.2], "maxIter": [200, 400, 800],
-                      "maxDepth": [4, 5, 6, 7]},
+                      "maxDepth": [4, 5, 6, 7], "minInstancesPerNode": [10, 20, 40],
+                      "subsamplingRate": [0.8, 1.0], "featureSubsetStrategy": ["0.8", "all"]},
     "random_forest": {"numTrees": [200, 400, 800], "maxDepth": [30, 10, 20],
                       "minInstancesPerNode": [1, 2, 5], "featureSubsetStrategy": ["0.5", "0.8", "all"]},
     "gbt_subsampled": {"maxIter": [300, 600, 1000], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [4, 6, 8, 10],
@@ -69,7 +70,9 @@ GRIDS: dict[str, dict[str, list]] = {
     "gbt_wide": {"maxIter": [300, 600, 1000], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [5, 6, 7],
                  "minInstancesPerNode": [10, 20, 40], "subsamplingRate": [0.7, 0.9, 1.0],
                  "featureSubsetStrategy": ["0.7", "0.9", "all"]},
-    "gbt_deep": {"maxIter": [400, 800, 1200], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [4, 6, 8, 10]},
+    "gbt_deep": {"maxIter": [400, 800, 1200], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [4, 6, 8, 10],
+                 "minInstancesPerNode": [1, 5, 20], "subsamplingRate": [0.8, 1.0],
+                 "featureSubsetStrategy": ["0.8", "all"]},
     "mlp_regressor": {"hidden": [[64], [128, 64], [256, 128, 64]], "lr": [3e-4, 1e-3, 3e-3],
                       "batch_size": [128, 256]},
 }
@@ -121,7 +124,7 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
 def linear_weights(model: PipelineModel) -> tuple[float, list[float]] | None:
     """(intercept, weights) when the pipeline's regressor is linear, else None."""
     from pyspark.ml.regression import LinearRegressionModel
-    for stage in model.stages:
+    for stage in getattr(model, "stages", []):
         if isinstance(stage, LinearRegressionModel):
             return float(stage.intercept), [float(w) for w in stage.coefficients.toArray()]
     return None

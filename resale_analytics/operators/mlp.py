@@ -19,14 +19,16 @@ same seed and rows give the same model.
 from __future__ import annotations
 
 import io
+import json
 from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
@@ -34,6 +36,8 @@ from ..functions.randomness import uniform
 from .features import FeatureStats, fit_feature_stats, preprocessing_stages
 
 BETA1, BETA2, EPS, DECAY = 0.9, 0.999, 1e-8, 1e-4
+#: Folder of a saved network, beneath the model's own.
+SAVED = "network"
 
 
 def _init(sizes: list[int], seed: int) -> list[np.ndarray]:
@@ -165,6 +169,18 @@ class MLPModel:
         fn = _predict_fn(_pack(self.params), self.mean, self.std, keep, arrow_schema)
         return vec.mapInArrow(fn, out_schema)
 
+    def save(self, path: str) -> None:
+        """Write the weights and the preprocessing constants as one row."""
+        row = (json.dumps(asdict(self.feature_stats)), bytearray(_pack(self.params)), float(self.mean), float(self.std))
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([row], "stats string, params binary, mean double, std double").coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{path}/{SAVED}")
+
+    @classmethod
+    def load(cls, path: str) -> MLPModel:
+        row = SparkSession.getActiveSession().read.parquet(f"{path}/{SAVED}").first()
+        return cls(FeatureStats(**json.loads(row["stats"])), _unpack(bytes(row["params"])), row["mean"], row["std"])
+
 
 def _arrow_type(dt):
     from pyspark.sql.pandas.types import to_arrow_type

@@ -16,10 +16,11 @@ they describe.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_path
+
 _POS_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -33,8 +34,11 @@ def ordered_index(df: DataFrame, order: list[Column | str], name: str = "seq",
               .sortWithinPartitions(*order_cols)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()
-                          - F.col("__pid").cast("bigint") * F.lit(_POS_SHIFT))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+                          - F.col("__pid").cast("bigint") * F.lit(_POS_SHIFT)))
+    # Written, so that a place once given stays, and no cached table is left behind.
+    path = work_path(spark, "ordered_rows")
+    ranged.write.mode("errorifexists").parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

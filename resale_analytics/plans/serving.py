@@ -190,9 +190,10 @@ def validate_requests(spark: SparkSession, folder: str, out_path: str | None = N
     return written
 
 
-def score_checked(checked: DataFrame, latest: dict[str, sp.Spec]) -> DataFrame:
+def score_checked(checked: DataFrame, latest: dict[str, sp.Spec],
+                  keep: tuple[str, ...] = ("request_id", "valid")) -> DataFrame:
     """Rounded points and 80% bands per target for validated requests; null for rejected ones."""
-    cols = [F.col("request_id"), F.col("valid")]
+    cols = [F.col(c) for c in keep]
     for name, target in (("price", vocab.TARGET_PRICE), ("shipping", vocab.TARGET_SHIPPING)):
         spec = latest.get(target)
         if spec is None:

@@ -257,25 +257,24 @@ def rmse_pivot(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRIC
 
 
 def tune(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_settings: int,
-         seed: int = vocab.SEED, cache_key: tuple | None = None) -> tuple[list[dict], dict[str, Any], DataFrame]:
-    """Random search scored by mean 3-fold RMSE over the resampled training rows."""
+         seed: int = vocab.SEED, cache_key: tuple | None = None) -> tuple[list[dict], dict[str, Any], DataFrame, Any]:
+    """Random search scored by mean 3-fold RMSE over the resampled training rows.
+
+    Returns every setting's result, the chosen setting, the resampled rows,
+    and the model refitted on all of them with that setting.
+    """
     if cache_key is not None:
         key = (spark.sparkContext.applicationId, listings_version(spark, cache_key[0]), *cache_key, model, sampler, n_settings, seed)
         if key not in _TUNINGS:
             _TUNINGS[key] = _run_tuning(spark, train, model, sampler, n_settings, seed)
-        results, params, path = _TUNINGS[key]
-        return [dict(r) for r in results], dict(params), _fold_rows(spark, path)
-    results, params, path = _run_tuning(spark, train, model, sampler, n_settings, seed)
-    return results, params, _fold_rows(spark, path)
-
-
-def _fold_rows(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    return rows.join(spl.kfold_assign(rows, key="__key"), "__key")
+        results, params, path, refit = _TUNINGS[key]
+    else:
+        results, params, path, refit = _run_tuning(spark, train, model, sampler, n_settings, seed)
+    return [dict(r) for r in results], dict(params), spark.read.parquet(path), refit
 
 
 def _run_tuning(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_settings: int,
-                seed: int) -> tuple[list[dict], dict[str, Any], str]:
+                seed: int) -> tuple[list[dict], dict[str, Any], str, Any]:
     resampled = resample(train, sampler).withColumnRenamed("source_row_id", "row_id")
     path = sess.work_path(spark, f"tune_{model}_{sampler}")
     # Synthetic rows repeat source ids, so folds are cut on a fresh arrival key.
@@ -295,16 +294,22 @@ def _run_tuning(spark: SparkSession, train: DataFrame, model: str, sampler: str,
     best = min(results, key=lambda r: (r["cv_rmse"], r["setting_no"]))
     for r in results:
         r["chosen"] = r is best
-    return results, settings[best["setting_no"] - 1], path
+    chosen = settings[best["setting_no"] - 1]
+    return results, chosen, path, est.fit_model(rows, model, chosen)
 
 
 def tune_winner(spark: SparkSession, folder: str, quick: bool = True) -> DataFrame:
-    """Random search over the winner's grid per target (5 settings in quick mode, else 30)."""
+    """Random search over the winner's grid per target (5 settings in quick mode, else 30).
+
+    The model refitted with the chosen setting is saved, one for each target.
+    """
+    path = sess.work_path(spark, "tuned_winners")
     out = []
     for w in select_winner(spark, folder).collect():
         train, _ = train_test(spark, folder, w["target"])
-        results, _, _ = tune(spark, train, w["model"], w["sampling"], 5 if quick else 30,
-                             cache_key=(folder, w["target"]))
+        results, _, _, refit = tune(spark, train, w["model"], w["sampling"], 5 if quick else 30,
+                                    cache_key=(folder, w["target"]))
+        refit.save(f"{path}/{w['target']}")
         out += [(w["target"], r["setting_no"], r["params"], r["cv_rmse"], r["chosen"]) for r in results]
     return spark.createDataFrame(out, "target string, setting_no int, params string, cv_rmse double, chosen boolean")
 
@@ -355,7 +360,7 @@ def stand_in_oof(rows: DataFrame) -> DataFrame:
     return (labelled.join(F.broadcast(by_model), (labelled.fold == by_model.for_fold) & (labelled.model == by_model.model), "left")
             .drop(by_model.model).drop("for_fold")
             .join(F.broadcast(overall), labelled.fold == overall.for_fold, "left")
-            .select("row_id", "fold", "label", F.coalesce("m_model", "m_all").alias("oof")))
+            .select("row_id", "fold", labelled.model, "label", F.coalesce("m_model", "m_all").alias("oof")))
 
 
 def band_calibration(spark: SparkSession, folder: str, approx_accuracy: int | None = None) -> DataFrame:
@@ -374,6 +379,34 @@ def band_calibration(spark: SparkSession, folder: str, approx_accuracy: int | No
     return spark.createDataFrame(parts, "target string, rows bigint, p10 double, p90 double, coverage double")
 
 
+def band_calibration_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Band offsets and coverage per phone family, beside the coverage of the target's one global band.
+
+    A global coverage far below 0.8 means that the one band is too narrow for the family.
+    """
+    residuals = None
+    for target in vocab.TARGETS:
+        own = stand_in_oof(target_rows(spark, folder, target)).select(
+            F.lit(target).alias("target"), model_family(F.col("model")).alias("family"),
+            ev.log_residual(F.col("label"), F.col("oof")).alias("r"))
+        residuals = own if residuals is None else residuals.unionByName(own)
+    path = sess.work_path(spark, "band_residuals")
+    residuals.write.mode("errorifexists").parquet(path)
+    return family_bands(spark.read.parquet(path))
+
+
+def family_bands(residuals: DataFrame, slack: float = 1e-9) -> DataFrame:
+    """Bands of residuals (target, family, r) per family. Differences up to ``slack`` count as equal."""
+    ends = F.percentile("r", F.array(*map(F.lit, vocab.BAND_QUANTILES)))
+    overall = residuals.groupBy("target").agg(ends.alias("all"))
+    own = residuals.groupBy("target", "family").agg(F.count(F.lit(1)).alias("rows"), ends.alias("own"))
+    inside = lambda q: F.avg(F.col("r").between(q[0] - slack, q[1] + slack).cast("int"))
+    return (residuals.join(own.join(overall, "target"), ["target", "family"])
+            .groupBy("target", "family").agg(
+                F.first("rows").alias("rows"), F.first("own")[0].alias("p10"), F.first("own")[1].alias("p90"),
+                inside(F.col("own")).alias("coverage"), inside(F.col("all")).alias("global_coverage")))
+
+
 def approx_band_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Band offsets from approximate residual percentiles (rank error within 0.1%)."""
     return band_calibration(spark, folder, approx_accuracy=100_000)
@@ -384,9 +417,8 @@ def train_one(spark: SparkSession, folder: str, target: str, quick: bool = True)
     train, test = train_test(spark, folder, target)
     sweep = sweep_target(spark, folder, target, quick)
     best = min(sweep, key=lambda r: (r["rmse"], r["seq"]))
-    results, params, resampled = tune(spark, train, best["model"], best["sampling"], 5 if quick else 30,
-                                      cache_key=(folder, target))
-    tuned = est.fit_model(resampled, best["model"], params)
+    results, params, resampled, tuned = tune(spark, train, best["model"], best["sampling"], 5 if quick else 30,
+                                             cache_key=(folder, target))
     default = est.fit_model(resampled, best["model"])
     tuned_m, default_m = test_metrics(tuned, test), test_metrics(default, test)
     keep_tuned = tuned_m["rmse"] <= default_m["rmse"]
@@ -413,8 +445,11 @@ TRAIN_SCHEMA = ("target string, model string, sampling string, tuned boolean, rm
                 "r2 double, band_p10 double, band_p90 double, coverage double, train_rows bigint, test_rows bigint")
 
 
-def train_bundle(spark: SparkSession, folder: str, quick: bool = True, out_path: str | None = None) -> tuple[str, list[dict]]:
-    """Train both targets; save one model per target, metadata, sweep and per-family tables."""
+def train_bundle(spark: SparkSession, folder: str, quick: bool = True, out_path: str | None = None) -> tuple[str, list[dict], dict]:
+    """Train both targets; save one model per target, metadata, sweep and per-family tables.
+
+    Returns the folder, a summary of each target, and the fitted models.
+    """
     from ..sources import bundle
     path = out_path or sess.work_path(spark, "train_targets")
     summaries, models, sweeps = [], {}, []
@@ -439,13 +474,13 @@ def train_bundle(spark: SparkSession, folder: str, quick: bool = True, out_path:
     spark.createDataFrame([tuple(r[k] for k in ("target", "sampling", "model", "seq", "rmse", "mae", "r2",
                                                 "fit_seconds", "train_rows")) for r in sweeps], SWEEP_SCHEMA) \
         .write.mode("errorifexists").partitionBy("target").option("header", True).csv(f"{path}/reports/sweep")
-    return path, summaries
+    return path, summaries, models
 
 
-_BUNDLES: dict[tuple[str, str, bool], tuple[str, list[dict]]] = {}
+_BUNDLES: dict[tuple, tuple[str, list[dict], dict]] = {}
 
 
-def trained_bundle(spark: SparkSession, folder: str, quick: bool = True) -> tuple[str, list[dict]]:
+def trained_bundle(spark: SparkSession, folder: str, quick: bool = True) -> tuple[str, list[dict], dict]:
     """The bundle of one training run per session, folder and mode."""
     key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder), quick)
     if key not in _BUNDLES:
@@ -455,7 +490,7 @@ def trained_bundle(spark: SparkSession, folder: str, quick: bool = True) -> tupl
 
 def train_targets(spark: SparkSession, folder: str, quick: bool = True) -> DataFrame:
     """Train price and shipping models end to end and report one summary row per target."""
-    _, summaries = trained_bundle(spark, folder, quick)
+    _, summaries, _ = trained_bundle(spark, folder, quick)
     cols = [c.split()[0] for c in TRAIN_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(s[c] for c in cols) for s in summaries], TRAIN_SCHEMA)
 
@@ -475,25 +510,59 @@ def family_of(col: str = "model"):
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the trained bundle and compare its predictions with the models kept in memory."""
+    path, _, models = trained_bundle(spark, folder)
+    return compare_saved(clean_snapshots(spark, folder), models, f"{path}/bundle")
+
+
+def compare_saved(table: DataFrame, models: dict[str, Any], path: str) -> DataFrame:
+    """Per saved target, the largest difference over ``table`` between the saved and the given model."""
     from ..sources import bundle
-    path, _ = trained_bundle(spark, folder)
-    table = clean_snapshots(spark, folder)
-    loaded, _meta = bundle.load_bundle(spark, f"{path}/bundle")
+    spark = table.sparkSession
+    loaded, _ = bundle.load_bundle(spark, path)
     out = []
     for target, model in loaded.items():
-        again, _ = bundle.load_bundle(spark, f"{path}/bundle", [target])
         a = est.predict(model, table, ["row_id"]).withColumnRenamed("prediction", "a")
-        b = est.predict(again[target], table, ["row_id"]).withColumnRenamed("prediction", "b")
+        b = est.predict(models[target], table, ["row_id"]).withColumnRenamed("prediction", "b")
         diff = a.join(b, "row_id").agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).collect()[0]["d"]
         out.append((target, True, float(diff or 0.0)))
     return spark.createDataFrame(out, "target string, loaded boolean, max_abs_diff double")
 
 
 def export_serving_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the trained bundle as specs: vocabularies' constants, linear weights, band offsets."""
+    """Publish the trained bundle for a second scorer, one row per target.
+
+    Each row has the accepted vocabularies, preprocessing constants, band
+    offsets and 25 recorded cases to replay. A linear model is given by its
+    weights, and a tree ensemble by the Parquet tables under ``trees_path``.
+    """
     from ..sources import bundle
-    path, _ = trained_bundle(spark, folder)
+    path, _, models = trained_bundle(spark, folder)
     _, meta = bundle.load_bundle(spark, f"{path}/bundle")
+    return serving_specs(clean_snapshots(spark, folder), models, meta, sess.work_path(spark, "exported_models"))
+
+
+def serving_specs(table: DataFrame, models: dict[str, Any], meta: dict, path: str) -> DataFrame:
+    """Specs of ``models``, with cases drawn from ``table``; tree tables are written under ``path``."""
+    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+
+    from ..operators import portable_trees as pt
+    from .serving import sample_rows
+    spark = table.sparkSession
+    sample = sample_rows(table, vocab.N_PARITY, 0)
+    cases, trees = None, {}
+    for target, model in models.items():
+        expected = F.round(F.greatest("prediction", F.lit(0.0)), 4).alias("expected")
+        own = est.predict(model, sample, ["row_id", *vocab.FEATURES]).groupBy(F.lit(target).alias("target")).agg(
+            F.sort_array(F.collect_list(F.struct("row_id", *vocab.FEATURES, expected))).alias("parity_cases"))
+        cases = own if cases is None else cases.unionByName(own)
+        for stage in getattr(model, "stages", []):
+            if isinstance(stage, (GBTRegressionModel, RandomForestRegressionModel)):
+                stage.save(f"{path}/{target}/ensemble")
+                nodes, weights = pt.export_trees(spark, f"{path}/{target}/ensemble")
+                trees[target] = f"{path}/{target}/trees"
+                nodes.join(weights, "tree_id").write.mode("errorifexists").parquet(trees[target])
+    vocabularies = {"condition": vocab.CONDITIONS, "model": vocab.MODELS, "carrier_status": vocab.CARRIER_STATUSES,
+                    "storage_gb": [str(s) for s in vocab.STORAGES]}
     rows = []
     for i, (target, t) in enumerate(sorted(meta.get("targets", {}).items()), start=1):
         prep = t["prep"]
@@ -501,12 +570,15 @@ def export_serving_spec(spark: SparkSession, folder: str) -> DataFrame:
         lin = t.get("linear") or {}
         rows.append((i, meta.get("trained_on"), target, prep["numeric"], prep["impute_median"], prep["scale_mean"],
                      prep["scale_std"], cats, lin.get("intercept"), lin.get("weights"),
-                     t["band_log_offsets"]["p10"], t["band_log_offsets"]["p90"], t["model"]))
-    return spark.createDataFrame(rows, "spec_id bigint, trained_on string, target string, numeric array<string>, "
+                     t["band_log_offsets"]["p10"], t["band_log_offsets"]["p90"], t["model"], vocabularies,
+                     trees.get(target)))
+    specs = spark.createDataFrame(rows, "spec_id bigint, trained_on string, target string, numeric array<string>, "
                                        "impute_median array<double>, scale_mean array<double>, "
                                        "scale_std array<double>, categories array<struct<feature:string, "
                                        "values:array<string>>>, intercept double, weights array<double>, "
-                                       "band_p10 double, band_p90 double, model string")
+                                       "band_p10 double, band_p90 double, model string, "
+                                       "vocabularies map<string, array<string>>, trees_path string")
+    return specs.join(cases, "target", "left").orderBy("spec_id")
 
 
 def score_portable_trees(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRICE,

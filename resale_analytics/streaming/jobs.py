@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import session as sess
 from ..operators import cards as cd
 from ..operators.dedup import first_by_key
+from ..operators.ranking import broadcast_if_small
 from ..plans import serving as srv
 from ..sources import pages as pg
 from ..sources import tables
@@ -37,15 +39,21 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first batch)."""
+def _earlier(spark: SparkSession, root: str, batch_id: int, schema: str, last_only: bool = False) -> DataFrame:
+    """Rows written by batches before ``batch_id``, or by the one just before it (empty before the first batch)."""
     try:
-        df = spark.read.parquet(root)
+        df = spark.read.schema(schema).parquet(root)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise  # a failed read must not pass for an empty history
         return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    if "batch_id" not in df.columns:
+        return df  # no batch has written a row yet
+    return df.where(F.col("batch_id") == batch_id - 1 if last_only else F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def _ddl(schema: StructType, without: tuple[str, ...] = ()) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name not in without)
 
 
 def _run(query_writer, trigger_once: bool = True):
@@ -63,6 +71,9 @@ def ingest_listings(spark: SparkSession, source: str, snapshot_files: DataFrame,
     line_no) and appends it when it is earlier than every row already stored
     for that id, including ids whose stored row was rejected by the funnel.
     The final first-sighting table is the earliest stored row per id.
+
+    Rows of a file that ``snapshot_files`` doesn't list yet wait beside the
+    output, and each later batch looks their file up again.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
@@ -70,11 +81,16 @@ def ingest_listings(spark: SparkSession, source: str, snapshot_files: DataFrame,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source(source))
     files = snapshot_files.where(F.col("mode") == mode).select("file_name", "header")
+    listed = snapshot_files.select("file_name").distinct()
+    waiting = f"{out_root.rstrip('/')}_waiting"
     cols = [c for c in schema.fieldNames() if c != "ingested_at"]
-    row_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != "ingested_at")
+    row_schema = _ddl(schema, ("ingested_at",))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bound = batch.join(F.broadcast(files), "file_name")
+        batch = batch.unionByName(_earlier(spark, waiting, batch_id, _ddl(schema), last_only=True))
+        batch.join(broadcast_if_small(listed), "file_name", "left_anti").write.mode("overwrite") \
+            .parquet(_batch_path(waiting, batch_id))
+        bound = batch.join(broadcast_if_small(files), "file_name")
         for c in cols:
             if c in ("row_id", "file_name", "line_no"):
                 continue
@@ -112,24 +128,52 @@ def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
                       "product_ratings_count", "location", "sold_date", "page")
 
 
-def stream_ingest_watermarked(spark: SparkSession, folder: str, delay: str = "120 days") -> DataFrame:
-    """Bounded-state ingest: drop repeats of an id seen within the watermark delay on ingestion time.
+def ingest_recent(spark: SparkSession, source: str, files: DataFrame, out_root: str, checkpoint: str,
+                  days: int = 120, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest listing rows, keeping the first to arrive of each id and forgetting the id ``days`` days later.
 
-    State holds each id only until the watermark on ``ingested_at`` passes it,
-    so memory stays bounded; a repeat arriving later than the delay is kept
-    again. The delay must exceed how long a listing stays visible.
+    A row is a repeat when a kept row of its id arrived less than ``days`` days
+    before. So a batch reads only the output of that many days, however long
+    the history is. Days are those of ``ingested_at``; rows should arrive in its order.
     """
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    cols = schema.fieldNames()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.join(broadcast_if_small(files.select("file_name").distinct()), "file_name", "left_semi") \
+            .withColumn("day", F.to_date("ingested_at"))
+        start = rows.agg(F.min("day")).first()[0]
+        if start is None:
+            return
+        # At most one row for each id and day goes on, so no id is too large for the list below.
+        first = first_by_key(rows, ["listing_id", "day"], ["ingested_at", "file_name", "line_no", "row_id"])
+        recent = _earlier(spark, out_root, batch_id, _ddl(schema) + ", day date").where(
+            F.col("day") > F.date_sub(F.lit(start), days))
+        known = recent.groupBy(F.col("listing_id").alias("of")).agg(F.max("day").alias("last"))
+        each = (first.groupBy("listing_id").agg(F.sort_array(F.collect_list(F.struct("day", F.struct(*cols).alias("row"))))
+                                                .alias("arrivals"))
+                .join(known, F.col("listing_id").eqNullSafe(F.col("of")), "left"))
+        begin = F.struct(F.col("last"), F.filter("arrivals", lambda x: F.lit(False)).alias("kept"))
+        new = lambda state, x: state["last"].isNull() | (F.date_diff(x["day"], state["last"]) >= days)
+        kept = F.aggregate("arrivals", begin, lambda state, x: F.when(new(state, x), F.struct(
+            x["day"].alias("last"), F.concat(state["kept"], F.array(x)).alias("kept"))).otherwise(state))["kept"]
+        each.select(F.inline(kept)).select("row.*", "day").write.mode("overwrite").partitionBy("day") \
+            .parquet(_batch_path(out_root, batch_id))
+
+    _run(reader.parquet(stream_source(source)).writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint))
+    return spark.read.schema(schema).parquet(out_root).select(*cols)
+
+
+def stream_ingest_watermarked(spark: SparkSession, folder: str, days: int = 120) -> DataFrame:
+    """The first arrival of every listing in the sold files, with ids forgotten after ``days`` days."""
     base = sess.work_path(spark, "stream_ingest_watermarked")
-    path = f"{folder.rstrip('/')}/listing_rows.parquet"
-    schema = spark.read.parquet(path).schema
-    files = tables.snapshot_files(spark, folder).where(F.col("mode") == "sold").select("file_name")
-    stream = (spark.readStream.schema(schema).parquet(stream_source(path))
-              .join(F.broadcast(files), "file_name")
-              .withWatermark("ingested_at", delay)
-              .dropDuplicatesWithinWatermark(["listing_id"]))
-    _run(stream.writeStream.format("parquet").option("path", f"{base}/rows")
-         .option("checkpointLocation", f"{base}/checkpoint").outputMode("append"))
-    return spark.read.schema(schema).parquet(f"{base}/rows")
+    return ingest_recent(spark, f"{folder.rstrip('/')}/listing_rows.parquet",
+                         tables.snapshot_files(spark, folder).where(F.col("mode") == "sold"),
+                         f"{base}/rows", f"{base}/checkpoint", days)
 
 
 def score_requests_stream(spark: SparkSession, source: str, folder: str, out_root: str, checkpoint: str,

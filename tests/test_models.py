@@ -120,3 +120,29 @@ def test_fits_do_not_depend_on_partitioning(spark, model, settings):
         fitted = est.fit_model(rows.repartition(parts), model, settings)
         found.append([r.prediction for r in est.predict(fitted, rows, ["row_id"]).orderBy("row_id").collect()])
     assert found[0] == pytest.approx(found[1], rel=1e-6)
+
+
+@pytest.mark.parametrize("name, settings", [("mlp_regressor", {"epochs": 2}), ("gbt_histogram", {"maxIter": 3})])
+def test_saved_and_exported_models_reproduce_the_fitted_one(spark, name, settings):
+    from resale_analytics.plans import training
+    rows = _rows(spark).withColumn("price_cad", F.col("label")).drop("label")
+    model = est.fit_model(rows.withColumnRenamed("price_cad", "label"), name, settings)
+    path = tempfile.mkdtemp(prefix="model-bundle-")
+    bundle.save_bundle({"price_cad": model}, None, path)
+    assert training.compare_saved(rows, {"price_cad": model}, path).first().max_abs_diff == 0
+    other = est.fit_model(rows.withColumnRenamed("price_cad", "label"), name, settings, seed=7) \
+        if name == "mlp_regressor" else est.fit_model(rows.withColumnRenamed("price_cad", "label"), name, {"maxIter": 4})
+    assert training.compare_saved(rows, {"price_cad": other}, path).first().max_abs_diff > 0
+
+    st = model.feature_stats
+    meta = {"targets": {"price_cad": {"model": name, "band_log_offsets": {"p10": -0.1, "p90": 0.1}, "prep": {
+        "numeric": st.numeric, "impute_median": st.medians, "scale_mean": st.means, "scale_std": st.stds,
+        "categorical": st.categorical, "categories": st.categories}}}}
+    spec = training.serving_specs(rows, {"price_cad": model}, meta, tempfile.mkdtemp(prefix="exported-")).first()
+    assert len(spec.parity_cases) == vocab.N_PARITY and spec.vocabularies["model"] == vocab.MODELS
+    if spec.trees_path:
+        from resale_analytics.operators import portable_trees as pt
+        tables = spark.read.parquet(spec.trees_path)
+        cases = spark.createDataFrame(spec.parity_cases, rows.drop("price_cad").schema.add("expected", "double"))
+        scored = pt.score_trees(cases, st, tables.drop("weight"), tables.select("tree_id", "weight").distinct())
+        assert all(r.score == pytest.approx(r.expected, abs=1e-4) for r in scored.join(cases, "row_id").collect())

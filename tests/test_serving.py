@@ -80,11 +80,14 @@ def test_request_fields_at_their_limits(spark):
 
 def test_request_defaults_and_broken_bodies(spark):
     got = _validate(spark, [json.dumps(REQUEST), json.dumps(REQUEST | {"sealed": True, "colour": "x" * 500}), "{}",
-                            json.dumps("text"), json.dumps(REQUEST)[:-9], "model=15+Plus"])
+                            json.dumps("text"), json.dumps(REQUEST)[:-9], "model=15+Plus",
+                            json.dumps(REQUEST) + " and more", json.dumps(REQUEST) + "," + json.dumps(REQUEST),
+                            json.dumps(REQUEST) + "]", "", None, f" {json.dumps(REQUEST)}\n"])
     assert (got[0].location, got[0].sealed, got[0].product_ratings_count, got[0].product_stars) == ("Canada", 0.0, 0.0, None)
     assert got[1].valid and got[1].sealed == 1.0
     assert got[2].errors == ["carrier_status", "condition", "model", "storage_gb"] and got[2].model is None
-    assert all(got[i].errors == ["body"] for i in (3, 4, 5))
+    assert all(got[i].errors == ["body"] for i in range(3, 11))
+    assert got[11].valid
 
 
 def test_corrupted_spec_fails_the_gate(spark, tables_small):

@@ -76,3 +76,34 @@ def test_page_stream_equals_batch_across_batches(spark, tables_small):
     got = jobs.page_listings_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     want = page_jobs.new_page_listings(spark, tables_small)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_recent_ingest_keeps_first_arrivals_and_forgets(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-recent-")
+    source, days = os.path.join(scratch, "source"), {"a": [0, 3, 11, 12, 30], "b": [5, 14], None: [1, 2, 40]}
+    arrived = [(i, d) for i, ds in days.items() for d in ds]
+    rows = spark.createDataFrame([(n, "f", n, i, d) for n, (i, d) in enumerate(arrived)],
+                                 "row_id bigint, file_name string, line_no int, listing_id string, d int")
+    rows = rows.select("*", F.timestamp_seconds(F.col("d") * 86400 + 43200).alias("ingested_at"))
+    _split_into_files(rows, source, ["ingested_at"], 3)
+    files = spark.createDataFrame([("f",)], "file_name string")
+    want = {("a", 0), ("a", 11), ("a", 30), ("b", 5), (None, 1), (None, 40)}
+    for name, files_a_batch in (("single", 1), ("all", None)):
+        got = jobs.ingest_recent(spark, source, files, f"{scratch}/{name}", f"{scratch}/{name}-progress", 10, files_a_batch)
+        assert sorted((r.listing_id or "", r.d) for r in got.collect()) == sorted((i or "", d) for i, d in want)
+
+
+def test_rows_wait_for_their_file_entry(spark, tables_small):
+    scratch = tempfile.mkdtemp(prefix="stream-wait-")
+    staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "source")
+    _split_into_files(tables.listing_rows(spark, tables_small), staged, ["ingested_at", "row_id"], 1)
+    os.makedirs(source)
+    files = tables.snapshot_files(spark, tables_small)
+    out, progress = os.path.join(scratch, "out"), os.path.join(scratch, "progress")
+    early, late = sorted(os.listdir(staged))
+    os.rename(os.path.join(staged, early), os.path.join(source, early))
+    jobs.ingest_listings(spark, source, files.where("file_id % 2 = 0"), out, progress)
+    os.rename(os.path.join(staged, late), os.path.join(source, late))
+    got = jobs.ingest_listings(spark, source, files, out, progress)
+    want = clean_jobs.dedup_first_sighting(spark, tables_small)
+    assert sorted(r.row_id for r in got.collect()) == sorted(r.row_id for r in want.collect())
