@@ -355,12 +355,12 @@ def stand_in_oof(rows: DataFrame) -> DataFrame:
     labelled = rows.join(folds, "row_id")
     others = labelled.select("model", "label", F.explode(
         F.filter(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda f: f != F.col("fold"))).alias("for_fold"))
-    by_model = others.groupBy("for_fold", "model").agg(F.median("label").alias("m_model"))
+    by_model = others.groupBy("for_fold", F.col("model").alias("of")).agg(F.median("label").alias("m_model"))
     overall = others.groupBy("for_fold").agg(F.median("label").alias("m_all"))
-    return (labelled.join(F.broadcast(by_model), (labelled.fold == by_model.for_fold) & (labelled.model == by_model.model), "left")
-            .drop(by_model.model).drop("for_fold")
-            .join(F.broadcast(overall), labelled.fold == overall.for_fold, "left")
-            .select("row_id", "fold", labelled.model, "label", F.coalesce("m_model", "m_all").alias("oof")))
+    return (labelled.join(F.broadcast(by_model), (F.col("fold") == F.col("for_fold")) & (F.col("model") == F.col("of")), "left")
+            .drop("for_fold")
+            .join(F.broadcast(overall), F.col("fold") == F.col("for_fold"), "left")
+            .select("row_id", "fold", "model", "label", F.coalesce("m_model", "m_all").alias("oof")))
 
 
 def band_calibration(spark: SparkSession, folder: str, approx_accuracy: int | None = None) -> DataFrame:

@@ -85,3 +85,13 @@ def test_family_bands_by_hand(spark):
         assert [r.p10, r.p90] == pytest.approx(list(np.quantile(own, [0.1, 0.9])))
         assert r.rows == len(own) and r.coverage == pytest.approx(np.mean((own >= r.p10 - 1e-9) & (own <= r.p90 + 1e-9)))
         assert r.global_coverage == pytest.approx(np.mean((own >= low) & (own <= high)))
+
+
+def test_family_bands_cover_the_rows_of_the_global_band(spark, tables_small):
+    families, overall = {}, {r.target: r for r in training.band_calibration(spark, tables_small).collect()}
+    for r in training.band_calibration_by_family(spark, tables_small).collect():
+        families.setdefault(r.target, []).append(r)
+    for target, rows in families.items():
+        assert sum(r.rows for r in rows) == overall[target].rows
+        share = sum(r.rows * r.global_coverage for r in rows) / overall[target].rows
+        assert share == pytest.approx(overall[target].coverage, abs=1e-3)
