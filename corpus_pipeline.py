@@ -14,6 +14,9 @@ from resale_analytics.llm.jobs import SEQUENCE, tokenizer_definition
 from resale_analytics.llm.shared import written
 from resale_analytics.sources.tables import read_table
 
+#: Column with the place of a document in the mixed order.
+PLACE = "mixed_place"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -31,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that mixes their sources to the target weights."""
-    return source_mixing.in_mixed_order(docs)
+    """All documents, with their place in an order that mixes their sources to the target weights."""
+    return source_mixing.in_mixed_order(docs, place=PLACE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in training sequences."""
-    return packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"), SEQUENCE)
+    """The place of every document in training sequences, which follow the mixed order."""
+    return packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"), SEQUENCE, order=PLACE)
 
 
 STAGES = [

@@ -126,15 +126,18 @@ def _with_rest(weights: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", text: str = "text",
-                   source: str = "source") -> DataFrame:
+                   source: str = "source", place: str | None = None) -> DataFrame:
     """The rows of ``docs`` in the mixed order: sorted partitions, and partitions in sequence.
 
     Written as files, they can be read one after the other as a mixed stream.
+    With ``place``, a column of that name sorts the rows in this order wherever they are read.
     """
+    docs = docs if place is None else docs.drop(place)
     places = mix_sources(docs, weights, key=key, text=text, source=source)
     slot, position, name, draw = (free_name(n, docs.columns) for n in ("slot", "position", "key", "draw"))
     places = places.groupBy(F.col(key).alias(name), F.col("draw").alias(draw)).agg(
         F.min("slot").alias(slot), F.min("position").alias(position))
     same = (F.xxhash64(docs[key], docs[text]) == places[draw]) & docs[key].eqNullSafe(places[name])
     return (docs.join(places, same).repartitionByRange(slot, position).sortWithinPartitions(slot, position)
-            .select(*docs.columns))
+            .select(*docs.columns, *([] if place is None else [F.struct(
+                F.col(slot).alias("slot"), F.col(position).alias("position")).alias(place)])))

@@ -219,6 +219,35 @@ def test_mix_stays_within_a_block_of_the_weights(spark, docs, nothing):
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark, tokenizer):
+    import corpus_pipeline
+
+    # The small source has most of the weight, so it runs out early.
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices(["sea", "boat", "tree", "road"], k=int(draw.paretovariate(1) * 150) % 5000)),
+             "b" if i % 4 == 0 else "a") for i in range(6000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    mixed = source_mixing.in_mixed_order(made, weights, place=corpus_pipeline.PLACE).repartition(5)
+    packed = corpus_pipeline.pack(spark, mixed, "").collect()
+    order = {r["doc_id"]: i for i, r in enumerate(mixed.orderBy(corpus_pipeline.PLACE).collect())}
+    assert len({(p["doc_id"], p["piece"]) for p in packed}) == len(packed) and len({p["doc_id"] for p in packed}) == 6000
+    ends, last = defaultdict(int), max(p["sequence_id"] for p in packed)
+    for p in sorted(packed, key=lambda p: (p["sequence_id"], p["offset"])):
+        assert p["offset"] == ends[p["sequence_id"]]
+        ends[p["sequence_id"]] += p["length"]
+    assert sorted(ends) == list(range(last + 1)) and max(ends.values()) <= 2048
+    plain = packing.pack_documents(made, tokenizer_definition("byte_bpe_50k.json"))
+    assert len(ends) <= 1.005 * plain.select("sequence_id").distinct().count()
+    # At every point, the sequences read so far hold about as much of the source as the mix does.
+    def shares(by) -> np.ndarray:
+        tokens = np.array([(p["length"], p["length"] * (p["doc_id"] % 4 == 0)) for p in sorted(packed, key=by)]).cumsum(axis=0)
+        return np.interp(np.linspace(0, tokens[-1, 0], 100), tokens[:, 0], tokens[:, 1] / tokens[-1, 1])
+
+    away = np.abs(shares(lambda p: (p["sequence_id"], p["offset"])) - shares(lambda p: (order[p["doc_id"]], p["start"])))
+    assert away.max() < 0.1, away.max()
+
+
 def test_archive_round_trip(spark, tmp_path):
     odd = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\nü"
     rows = [(5, "http://a/\r\nx", odd), (3, None, odd), (4, "u", None), (9, "u", ""), (7, "u", "<p>")]
