@@ -33,6 +33,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que pour est par dans qui avec pas sur au",
     "es": "de la que el en y los se las del un por con no su una para es al lo",
 }
+#: Up to where the distances of ordinary prose reach, from 50 words on. A text without common words is at 0.375.
+FAR_WORDS = {"en": 0.335, "de": 0.33, "fr": 0.32, "es": 0.32}
 #: Share of the words that the most common one has, and how fast shares fall with the rank.
 TOP_SHARE, FALL = 0.058, 0.85
 
@@ -95,7 +97,7 @@ def measure(docs: DataFrame, text: str, lang: str) -> tuple[DataFrame, str]:
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", far_chars: float = 0.28,
-                  far_words: float = 0.42, least_words: int = 50) -> DataFrame:
+                  far_words: dict[str, float] = FAR_WORDS, least_words: int = 50) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, char_distance,
     word_distance and kept to every row of ``docs``.
 
@@ -105,7 +107,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", far_c
     line. The base rules reject texts below ``least_words`` words and those
     with more than half of their words in repeated windows. A text is then
     kept unless its distance from the reference is above ``far_chars`` or
-    ``far_words``. word_distance is null, and has no say, where the language
+    its language's limit in ``far_words``. word_distance is null, and has no say, where the language
     is null or has no reference; both are null in an empty text. A null text
     has no words. Input columns with the names of new ones are replaced.
     """
@@ -124,9 +126,10 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", far_c
         x("common"), F.lit(0), lambda a, c: a + c)).cast("int")))
     by_word = F.when(x("n_words") > 0, divergence(F.transform(words, lambda c: c / x("n_words")),
                                                   F.array(*map(F.lit, _word_reference()))))
+    limit = F.create_map(*[F.lit(v) for pair in far_words.items() for v in pair])[F.col(lang)]
     failed = (x("n_words") < least_words) | (100 * x("n_repeat_words") > 50 * x("n_words"))
     far = F.coalesce(F.col("char_distance") > far_chars, F.lit(False)) | F.coalesce(
-        F.col("word_distance") > far_words, F.lit(False))
+        F.col("word_distance") > limit, F.lit(False))
     return (df.select(*kept, *[x(c).alias(c) for c in added[:5]], failed.alias("base_failed"),
                       by_class.alias("char_distance"), by_word.alias("word_distance"))
             .withColumn("kept", ~F.col("base_failed") & ~far))

@@ -152,6 +152,22 @@ def test_quality_measures_and_verdicts(spark, docs):
     assert quality_rules.good_documents(docs).columns == docs.columns
 
 
+def test_quality_rejects_texts_without_common_words(spark):
+    # Texts made up for the test.
+    english = ("the boats of the village go out in the morning and it is late when they are back with fish for the market "
+               "so that on most days a crowd is at the harbour to see what was caught by the old men and to buy some of it ")
+    german = ("die Boote des Dorfes fahren in der Nacht hinaus und kommen mit dem Fang von der See zu den Leuten auf das "
+              "Land wo sich im Hafen eine Menge drängt die nicht für ein Fest sondern als Käufer da ist und den Fisch will ")
+    other = [w[::-1] for w in (english + german).split() if len(w) > 3]
+    keywords = " ".join(f"{a}{b}" for a, b in zip(other * 3, other[5:] * 3))
+    twice = lambda t: t + " ".join(reversed(t.split()))
+    rows = [(0, twice(english), "en"), (1, twice(german), "de"), (2, keywords, "en"), (3, twice(german), "en"),
+            (4, twice(english), "de"), (5, keywords, "fr"), (6, keywords, "es")]
+    made = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["base_failed"] for r in made)
+    assert {r["doc_id"] for r in made if r["kept"]} == {0, 1}
+
+
 def _near_groups(texts: list[str | None]) -> dict[int, int]:
     sets = []
     for t in texts:
