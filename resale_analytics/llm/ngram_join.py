@@ -14,12 +14,12 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +40,16 @@ TREE_SETS = 4000
 SENT = "owner int, sender string, roster boolean, docs binary, body binary, marks binary"
 
 
-def shared_shingles(docs: DataFrame, owners: int) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text): doc_id, n (size of its set), shared (shingles that
-    another row has, too) and mark (a 16-byte digest of the set)."""
+def sent_blocks(docs: DataFrame, owners: int) -> DataFrame:
+    """The shingles of ``docs`` (doc_id, text) in blocks for their owners, and a roster of each block's documents.
+
+    A task that runs again sends the same blocks under the same names: its
+    rows are sorted, and a block is named by its partition and number.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes, marks, held, count = [], [], [], [], 0
+        task, block = TaskContext.get().partitionId(), 0
 
         def flush() -> pa.RecordBatch:
             values = np.concatenate(held)
@@ -53,8 +57,8 @@ def shared_shingles(docs: DataFrame, owners: int) -> DataFrame:
             owner = (values >> np.uint64(32)) % np.uint64(owners)
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-            sender, low = uuid.uuid4().hex, values.astype("<u4")
-            roster = (int(sender[:7], 16) % owners, sender, True, np.array(ids, "<i8").tobytes(),
+            sender, low = f"{task}-{block}", values.astype("<u4")
+            roster = ((task + block) % owners, sender, True, np.array(ids, "<i8").tobytes(),
                       np.array(sizes, "<i8").tobytes(), b"".join(marks))
             rows = [roster] + [(o, sender, False, doc[order[a:b]].tobytes(), low[order[a:b]].tobytes(), None)
                                for o, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
@@ -71,9 +75,18 @@ def shared_shingles(docs: DataFrame, owners: int) -> DataFrame:
                 if count >= HELD or len(ids) >= HELD_DOCS:
                     yield flush()
                     ids, sizes, marks, held, count = [], [], [], [], 0
+                    block += 1
         if ids:
             yield flush()
 
+    return (docs.select("doc_id", "text").sortWithinPartitions("doc_id", F.xxhash64("text"))
+            .mapInArrow(send, SENT))
+
+
+def shared_shingles(docs: DataFrame, owners: int) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): doc_id, n (size of its set), shared (shingles that
+    another row has, too) and mark (a 16-byte digest of the set)."""
+
     def answer(received: pd.DataFrame) -> pd.DataFrame:
         roster, rest = received[received["roster"]], received[~received["roster"]]
         if len(rest):
@@ -100,7 +113,7 @@ def shared_shingles(docs: DataFrame, owners: int) -> DataFrame:
         marks = [roster["marks"][i:i + 16] for i in range(0, 16 * len(ids), 16)]
         return pd.DataFrame({"doc_id": ids, "n": sizes, "shared": shared, "mark": marks})
 
-    return (docs.select("doc_id", "text").mapInArrow(send, SENT).groupBy("owner").applyInPandas(answer, SENT)
+    return (sent_blocks(docs, owners).groupBy("owner").applyInPandas(answer, SENT)
             .groupBy("sender").applyInPandas(add_up, "doc_id long, n long, shared long, mark binary"))
 
 

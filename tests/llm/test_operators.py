@@ -188,6 +188,14 @@ def test_near_copies(docs, tree_sets):
     assert got == _near_groups(_texts())
 
 
+def test_a_repeated_task_sends_the_same_blocks(docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "HELD_DOCS", 7)
+    one = docs.coalesce(1)
+    sent = [sorted(map(str, ngram_join.sent_blocks(df, 3).collect()))
+            for df in (one, one, one.sortWithinPartitions("doc_id", ascending=False))]
+    assert sent[0] == sent[1] == sent[2]
+
+
 def test_prefix_tree_finds_all_links():
     draw = np.random.default_rng(3)
     sets = [np.unique(draw.integers(0, 60, draw.integers(1, 80))) for _ in range(120)]
