@@ -135,7 +135,7 @@ def blocks_of(page: str) -> list[tuple[Element, str]]:
 
 
 def best_container(blocks: list[tuple[Element, str]]) -> Element | None:
-    """The deepest container with nine tenths of the text that isn't beside the point, and its headings."""
+    """The largest article or main element, or else the deepest container with all text that isn't side matter."""
     main = [(e, len(t)) for e, t in blocks if not e.side]
     if not main:
         return None
@@ -149,14 +149,11 @@ def best_container(blocks: list[tuple[Element, str]]) -> Element | None:
     if named:
         return max(named, key=lambda e: (sizes[e], e.name == "article"))
     total = sum(size for _, size in main)
-    best = max((e for e in sizes if sizes[e] * 10 >= total * 9), key=lambda e: e.path.count(">"))
-    while best.up is not None and best.up.size == best.size and best.up.head > best.head:
-        best = best.up  # the container above adds only headings
-    return best
+    return max((e for e in sizes if sizes[e] == total), key=lambda e: e.path.count(">"))
 
 
 def text_under(blocks: list[tuple[Element, str]], path: str | None) -> str:
-    """Blocks under containers with this path, or else under the page's best one."""
+    """Blocks under containers with this path, or under the page's best one if that is missing or holds it."""
     def inside(element: Element, wanted) -> bool:
         while element is not None:
             if wanted(element):
@@ -164,8 +161,10 @@ def text_under(blocks: list[tuple[Element, str]], path: str | None) -> str:
             element = element.up
         return False
 
-    found = [t for e, t in blocks if not e.side and inside(e, lambda x: x.path == path)] if path is not None else []
-    if not found and (best := best_container(blocks)) is not None:
+    best, found = best_container(blocks), []
+    if path is not None and not (best and path.startswith(f"{best.path}>")):
+        found = [t for e, t in blocks if not e.side and inside(e, lambda x: x.path == path)]
+    if not found and best is not None:
         found = [t for e, t in blocks if not e.side and inside(e, lambda x: x is best)]
     return "\n\n".join(found)
 

@@ -230,6 +230,17 @@ def test_page_text(spark):
     assert got == {0: "Head & more\n\nOne two\n\nThree é", 1: "", 2: "plain <words"}
 
 
+def test_page_text_keeps_a_lead_outside_the_inner_container(spark):
+    inner = "<div class='inner'>" + "<p>The rest of the story.</p>" * 30 + "</div>"
+    body = "<nav><p>Menu</p></nav><div class='story'>{}" + inner + "</div><div class='ad'><p>Buy</p></div>"
+    rows = [(i, "http://a.example/x", body.format("<p>Lead.</p>" if i == 0 else "")) for i in range(3)]
+    rows.append((3, "http://b.example/x", body.format("<p>Lead.</p>")))
+    rest = "\n\n".join(["The rest of the story."] * 30)
+    got = {r["page_id"]: r["text"] for r in html_extract.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "Lead.\n\n" + rest, 1: rest, 2: rest, 3: "Lead.\n\n" + rest}
+
+
 def test_mix_stays_within_a_block_of_the_weights(spark, docs, nothing):
     weights = spark.createDataFrame([(f"s{i}", float(1 + i * i)) for i in range(7)], "source string, weight double")
     plan = sorted(source_mixing.cycle(weights, 200).collect(), key=lambda r: r["slot"])
