@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resale_analytics.llm import (chat_format, exact_dedup, html_extract, ngram_join, packing, quality_rules,
-                                  source_mixing, token_counts, url_filter, web_archive)
+from resale_analytics.llm import (chat_format, exact_dedup, filter_audit, html_extract, lexical_search, ngram_join,
+                                  packing, quality_rules, shared_passages, source_mixing, token_counts, url_filter,
+                                  web_archive)
 from resale_analytics.session import work_path
 from resale_analytics.sources.tables import read_table
 
@@ -94,3 +95,21 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(revisit, F.substring_index("response.payload_digest", ":", -1))
         .otherwise(F.col("response.block_digest")).alias("payload_digest"),
         F.col("response.type").alias("record_type"), number("response.refers_to").alias("refers_to"))
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of every order of theirs."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest in wording to each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one has, and a digest of the rest."""
+    left = shared_passages.without_shared_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["length"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
