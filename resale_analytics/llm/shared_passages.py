@@ -35,13 +35,15 @@ PASSAGE, ANCHOR = 50, 16
 #: Places of the anchor in a passage, and bytes of a segment: all passages around one anchor.
 STARTS, WIDTH = PASSAGE - ANCHOR + 1, 2 * PASSAGE - ANCHOR
 #: Bytes of text in a block, and of those hashed at a time.
-BLOCK_BYTES, SLICE = 8_000_000, 1 << 16
+BLOCK_BYTES, SLICE = 4_000_000, 1 << 16
 #: Documents with one anchor from which on its passages travel one by one.
 MANY_DOCS = 5_000
+#: Stands for the start of a passage where a segment travels whole.
+WHOLE = 63
 #: The key of rows without one, larger than all others.
 NO_KEY = 2**63 - 1
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
+MIX, LONG_MIX = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
 
 
 def running(values: np.ndarray, width: int, least_or_most: np.ufunc) -> np.ndarray:
@@ -53,27 +55,40 @@ def running(values: np.ndarray, width: int, least_or_most: np.ufunc) -> np.ndarr
     return least_or_most(values[:len(values) - width + done], values[width - done:])
 
 
-def anchors(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: the smallest hash in each passage that lies within one text.
+def anchors(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors in ascending order: their places, hashes, and the first and last start of their passages.
 
+    An anchor is the string with the smallest hash in a passage that lies
+    within one text; it may be that of several neighbouring passages. A start
+    is counted from the earliest passage that could hold the anchor.
     ``owner`` has the number of the text for each byte of ``data``.
     """
-    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for start in range(0, len(data) - PASSAGE + 1, SLICE):
-        part, own = (x[start:start + SLICE + PASSAGE - 1] for x in (data, owner))
-        h, size = (part.astype(np.uint64) + np.uint64(1)) * MIX, 1
+    places, starts = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
+    for begin in range(0, len(data) - PASSAGE + 1, SLICE):
+        part, own = (x[begin:begin + SLICE + PASSAGE - 1] for x in (data, owner))
+        h, size = (part.astype(np.uint32) + np.uint32(1)) * MIX, 1
         while size < ANCHOR:
             h = h[:-size] * MIX + h[size:]
-            h ^= h >> np.uint64(29)
+            h ^= h >> np.uint32(15)
             size *= 2
-        h *= MIX
+        h = h * MIX | np.uint32(1)
         least = running(h, STARTS, np.minimum)
         least[own[:len(least)] != own[PASSAGE - 1:]] = 0
-        found = np.flatnonzero(running(np.pad(least, STARTS - 1), STARTS, np.maximum) == h)
-        places.append(found + start)
-        hashes.append(h[found])
-    places, first = np.unique(np.concatenate(places), return_index=True)
-    return places, np.concatenate(hashes)[first].view(np.int64)
+        least = np.pad(least, STARTS - 1)
+        found = np.flatnonzero(running(least, STARTS, np.maximum) == h)
+        holds = np.lib.stride_tricks.sliding_window_view(least, STARTS)[found] == h[found, None]
+        places.append(found + begin)
+        starts.append(np.stack([holds.argmax(axis=1), STARTS - 1 - holds[:, ::-1].argmax(axis=1)], axis=1))
+    places, starts = np.concatenate(places), np.concatenate(starts)
+    order = np.argsort(places, kind="stable")  # neighbouring slices may share an anchor
+    places, first = np.unique(places[order], return_index=True)
+    if not len(places):
+        return places, places, starts
+    starts = np.stack([np.minimum.reduceat(starts[order, 0], first), np.maximum.reduceat(starts[order, 1], first)], axis=1)
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[places]).view(np.uint64)
+    long = words[:, 0] * LONG_MIX
+    long = ((long ^ long >> np.uint64(32)) + words[:, 1]) * LONG_MIX
+    return places, ((long ^ long >> np.uint64(29)) * LONG_MIX >> np.uint64(16)).view(np.int64), starts
 
 
 def unique_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,44 +101,52 @@ def unique_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Block:
-    """The texts of one block side by side, with their anchors."""
+    """The texts of one block side by side, in an order of their own, with their anchors."""
 
     def __init__(self, texts: pd.DataFrame):
-        encoded = [t.encode("utf-8", "surrogatepass") for t in texts["text"]]
+        texts = texts.sort_values(["key", "text"])
+        size = texts["text"].map(len).to_numpy(np.int64)
         self.keys = texts["key"].to_numpy(np.int64)
-        self.ends = np.cumsum([len(t) for t in encoded], dtype=np.int64)
-        self.begins = self.ends - [len(t) for t in encoded]
-        self.data = np.frombuffer(b"".join(encoded), np.uint8)
-        self.owner = np.repeat(np.arange(len(encoded), dtype=np.int32), self.ends - self.begins)
-        self.places, self.hashes = anchors(self.data, self.owner)
+        self.ends = np.cumsum(size)
+        self.begins = self.ends - size
+        self.data = np.frombuffer(b"".join(texts["text"]), np.uint8)
+        self.owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
+        self.places, self.hashes, self.starts = anchors(self.data, self.owner)
 
-    def ask(self, shared: pd.DataFrame) -> None:
-        """Build the segments around ``shared`` anchors: a first and last start of a passage, then the bytes.
+    def segments(self, wanted: np.ndarray, many: np.ndarray) -> None:
+        """Build the segments around the anchors with hashes ``wanted``; those in ``many`` travel passage by passage.
 
-        ``sent`` has the distinct ones in an order that depends on nothing but their bytes.
+        A segment is the first and last start of its passages, a mark, and
+        the bytes, blank outside these passages. ``sent`` has each one once.
         """
-        known = shared.sort_values("anchor")
-        at = np.searchsorted(known["anchor"], self.hashes).clip(max=max(0, len(known) - 1))
-        some = known["anchor"].to_numpy()[at] == self.hashes if len(known) else np.zeros(len(at), bool)
-        self.at, many = self.places[some], known["many"].to_numpy(bool)[at[some]]
-        text = self.owner[self.at]
-        left, right = self.begins[text] - self.at + STARTS - 1, self.ends[text] - self.at + STARTS - 1
+        some = np.isin(self.hashes, wanted)
+        self.at = self.places[some]
+        first, last = self.starts[some].T
         padded = np.pad(self.data, (STARTS - 1, PASSAGE))
-        rows = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[self.at] if len(text) else np.empty((0, WIDTH), np.uint8)
-        column = np.arange(WIDTH)
-        rows = np.where((column >= left[:, None]) & (column < right[:, None]), rows, 0).astype(np.uint8)
-        head = np.stack([left.clip(0), (right - PASSAGE).clip(max=STARTS - 1), many], axis=1).astype(np.uint8)
-        self.rows, self.row = unique_rows(np.hstack([head, rows]))
-
-        # Passages of very common anchors: all but the one passage is blanked.
-        whole = np.flatnonzero(self.rows[:, 2] == 0)
-        of, start = np.nonzero((self.rows[:, 2:3] == 1) & (np.arange(STARTS) >= self.rows[:, :1])
-                               & (np.arange(STARTS) <= self.rows[:, 1:2]))
-        single = np.where((column >= start[:, None]) & (column < start[:, None] + PASSAGE), self.rows[of, 3:], 0)
-        head = np.stack([start, start, np.ones_like(start)], axis=1)
-        self.sent, to = unique_rows(np.vstack([self.rows[whole], np.hstack([head, single]).astype(np.uint8)]))
-        self.whole, self.whole_to = whole, to[:len(whole)]
-        self.single, self.single_to = (of, start), to[len(whole):]
+        around = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[self.at]
+        self.rows, self.row = unique_rows(self._cut(around, first, last, np.isin(self.hashes[some], many)))
+
+        single = self.rows[:, 2] == 1
+        self.whole = np.flatnonzero(~single)
+        start = np.arange(STARTS)
+        self.single = np.nonzero(single[:, None] & (start >= self.rows[:, :1]) & (start <= self.rows[:, 1:2]))
+        alone = self._cut(self.rows[self.single[0], 3:], self.single[1], self.single[1], np.ones(len(self.single[1])))
+        self.sent, to = unique_rows(np.vstack([self.rows[self.whole], alone]))
+        self.whole_to, self.single_to = to[:len(self.whole)], to[len(self.whole):]
+
+    @staticmethod
+    def _cut(around: np.ndarray, first: np.ndarray, last: np.ndarray, mark: np.ndarray) -> np.ndarray:
+        column = np.arange(WIDTH, dtype=np.uint8)
+        first, last, mark = (x.astype(np.uint8)[:, None] for x in (first, last, mark))
+        return np.hstack([first, last, mark, around * ((column >= first) & (column < last + np.uint8(PASSAGE)))])
+
+    def names(self) -> np.ndarray:
+        """A place and start (or none) that stand for each segment sent."""
+        place, names = np.empty(len(self.rows), np.int64), np.empty(len(self.sent), np.int64)
+        place[self.row] = self.at
+        names[self.whole_to] = place[self.whole] * 64 + WHOLE
+        names[self.single_to] = place[self.single[0]] * 64 + self.single[1]
+        return names
 
     def spread(self) -> tuple[np.ndarray, np.ndarray]:
         """Smallest and largest key of the texts that hold each segment sent."""
@@ -137,10 +160,18 @@ class Block:
             np.maximum.at(most, to, high[rows])
         return least, most
 
-    def covered(self, numbers: np.ndarray, keepers: np.ndarray) -> np.ndarray:
+    def covered(self, names: np.ndarray, keepers: np.ndarray) -> np.ndarray:
         """Which bytes lie in a passage that a text with a smaller key has; ``keepers`` answers the segments."""
+        place, start = np.divmod(names, 64)
+        hashes = self.hashes[np.searchsorted(self.places, place)]
+        self.segments(hashes, hashes[start != WHOLE])
+        row = self.row[np.searchsorted(self.at, place)]
         answer = np.full((len(self.sent), STARTS), NO_KEY)
-        answer[numbers] = keepers
+        whole = start == WHOLE
+        answer[self.whole_to[np.searchsorted(self.whole, row[whole])]] = keepers[whole]
+        single = np.searchsorted(self.single[0] * STARTS + self.single[1], row[~whole] * STARTS + start[~whole])
+        answer[self.single_to[single]] = keepers[~whole]
+
         keeper = np.full((len(self.rows), STARTS), NO_KEY)
         keeper[self.whole] = answer[self.whole_to]
         keeper[self.single] = answer[self.single_to, self.single[1]]
@@ -192,7 +223,7 @@ def without_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = size // block_bytes + 1
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text_or_empty(text).alias("text"))
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text_or_empty(text).cast("binary").alias("text"))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
 
     def list_anchors(own: pd.DataFrame) -> pd.DataFrame:
@@ -203,26 +234,25 @@ def without_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     def ask(own: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         if own.empty or shared.empty:
-            return pd.DataFrame(columns=["block", "number", "segment", "least", "most"])
+            return pd.DataFrame(columns=["block", "name", "segment", "least", "most"])
         block = Block(own)
-        block.ask(shared)
+        block.segments(shared["anchor"].to_numpy(), shared["anchor"][shared["many"]].to_numpy())
         least, most = block.spread()
-        return pd.DataFrame({"block": own["block"].iloc[0], "number": np.arange(len(least)),
+        return pd.DataFrame({"block": own["block"].iloc[0], "name": block.names(),
                              "segment": [r.tobytes() for r in block.sent], "least": least, "most": most})
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         rows = np.frombuffer(b"".join(asked["segment"]), np.uint8).reshape(len(asked), -1)
         keepers = smallest_keys(rows, asked["least"].to_numpy())
         told = (keepers < asked["most"].to_numpy()[:, None]).any(axis=1)
-        return asked.loc[told, ["block", "number"]].assign(keepers=[k.tobytes() for k in keepers[told]])
+        return asked.loc[told, ["block", "name"]].assign(keepers=[k.tobytes() for k in keepers[told]])
 
     def remove(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         if own.empty:
             return pd.DataFrame(columns=["key", "n_bytes", "removed", "kept"])
-        block, answers = Block(own), told[told["number"] >= 0]
-        block.ask(told[told["number"] < 0])
-        keepers = np.frombuffer(b"".join(answers["keepers"]), np.int64).reshape(-1, STARTS)
-        gone, rows = block.covered(answers["number"].to_numpy(), keepers), []
+        block, rows = Block(own), []
+        keepers = np.frombuffer(b"".join(told["keepers"]), np.int64).reshape(-1, STARTS)
+        gone = block.covered(told["name"].to_numpy(np.int64), keepers)
         for row, begin, end in zip(block.keys, block.begins, block.ends):
             own_gone = gone[begin:end]
             edges = np.flatnonzero(np.diff(own_gone, prepend=False, append=False)).reshape(-1, 2)
@@ -235,14 +265,11 @@ def without_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
     shared = held.withColumn("total", total).where("total > 1").select(
         "block", "anchor", (F.col("total") > many_docs).alias("many"))
     asked = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
-        ask, "block long, number long, segment binary, least long, most long")
+        ask, "block long, name long, segment binary, least long, most long")
     meeting = F.when(F.substring("segment", 3, 1) == F.lit(b"\x01"), F.col("segment")).otherwise(
         F.substring("segment", STARTS + 3, ANCHOR))
     answers = asked.groupBy(F.pmod(F.xxhash64(meeting), F.lit(blocks)).alias("owner")).applyInPandas(
-        answer, "block long, number long, keepers binary")
-    # No nulls in whole numbers: pandas would make them floats.
-    told = shared.select("block", "anchor", "many", F.lit(-1).alias("number"), F.lit(b"").alias("keepers")).union(
-        answers.select("block", F.lit(0), F.lit(False), "number", "keepers"))
-    return texts.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(
+        answer, "block long, name long, keepers binary")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         remove, "key long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary").select(
         F.nullif("key", F.lit(NO_KEY)).alias(key), "n_bytes", "removed", "kept")
