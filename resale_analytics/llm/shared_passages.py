@@ -1,6 +1,7 @@
 """Remove passages that a document shares with an earlier one, byte for byte.
 
-Texts are spread over blocks. A hash rule picks anchors, short strings that
+Texts are spread over blocks; those that begin alike, as copies do, meet in one
+while it has room. A hash rule picks anchors, short strings that
 every passage of full length holds at the same place wherever it occurs. Blocks
 first exchange only the anchors' hashes. Around each anchor that several
 documents have, they then send a segment: all passages that hold the anchor.
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from resale_analytics.llm.shared import text_or_empty
+from resale_analytics.llm.shared import text_or_empty, written
 
 #: Bytes of a passage and of an anchor.
 PASSAGE, ANCHOR = 50, 16
@@ -36,6 +37,8 @@ PASSAGE, ANCHOR = 50, 16
 STARTS, WIDTH = PASSAGE - ANCHOR + 1, 2 * PASSAGE - ANCHOR
 #: Bytes of text in a block, and of those hashed at a time.
 BLOCK_BYTES, SLICE = 4_000_000, 1 << 16
+#: Bytes that bring texts with the same beginning together, and those that a row counts besides its text.
+BEGINNING, ROW_BYTES = 32, 64
 #: Documents with one anchor from which on its passages travel one by one.
 MANY_DOCS = 5_000
 #: Stands for the start of a passage where a segment travels whole.
@@ -208,6 +211,20 @@ def smallest_keys(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """Columns key, text (binary) and block, a number; and about how many blocks there are."""
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text_or_empty(text).cast("binary").alias("text"))
+    size = F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))
+    blocks = (texts.agg(size).first()[0] or 0) // block_bytes + 1
+    texts = texts.withColumn("place", F.pmod(F.xxhash64(F.substring("text", 1, BEGINNING)), F.lit(blocks)))
+    # Where too many texts begin alike, their keys spread them over more blocks.
+    crowded = texts.groupBy(F.col("place").alias("at")).agg(F.ceil(size / block_bytes).alias("parts")).where("parts > 2")
+    crowded = written(docs.sparkSession, crowded, "crowded_blocks")
+    part = F.pmod(F.xxhash64("key", "text"), F.coalesce("parts", F.lit(1)))
+    return texts.join(crowded, F.col("place") == F.col("at"), "left").select(
+        "key", "text", (F.col("place") + part * blocks).alias("block")), blocks
+
+
 def without_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                             block_bytes: int = BLOCK_BYTES, many_docs: int = MANY_DOCS) -> DataFrame:
     """What is left of each text without the passages that a text with a smaller key has.
@@ -221,10 +238,7 @@ def without_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
     equal keys leave each other alone. Other columns are ignored, and an empty
     table gives no rows.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text_or_empty(text).cast("binary").alias("text"))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
+    texts, blocks = in_blocks(docs, key, text, block_bytes)
 
     def list_anchors(own: pd.DataFrame) -> pd.DataFrame:
         block = Block(own)
