@@ -86,7 +86,9 @@ def measure(docs: DataFrame, text: str, lang: str) -> tuple[DataFrame, str]:
     df = df.withColumns({r: rest, listed: common[F.col(lang)]})
     hits, every = free_name("hits", df.columns), sorted({x for v in COMMON_WORDS.values() for x in v.split()})
     df = df.withColumn(hits, F.filter(w, lambda x: x.isin(every)))
+    # The row number keeps later filters above the measures. Moved below, they would repeat them for each use.
     df = df.withColumn(m, F.struct(
+        F.monotonically_increasing_id().alias("row"),
         n.cast("long").alias("n_words"), chars.cast("long").alias("word_chars"),
         _count_of(F.col(r), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
@@ -137,8 +139,4 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", far_c
 
 def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns unchanged."""
-    judged = judge_quality(docs, text, lang)
-    # A filter is otherwise moved below the measures, with a copy of them for each use. A row number stops that.
-    row = free_name("row", judged.columns)
-    return (judged.withColumn(row, F.monotonically_increasing_id()).where(F.col("kept") & (F.col(row) >= 0))
-            .select(*docs.columns))
+    return judge_quality(docs, text, lang).where("kept").select(*docs.columns)

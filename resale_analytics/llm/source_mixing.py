@@ -4,8 +4,10 @@ Each source is cut into blocks of about equal text size. Slot t of the mixed
 order takes one block. For a source with weight w, its k-th block (from 0) is
 released at slot floor(k / w) and due by slot ceil((k + 1) / w). Of the
 released blocks, the one due first runs, which keeps every source within one
-block of its share at every point. Weights are whole parts of a cycle, after
-which the pattern repeats, so one cycle plans any number of blocks.
+block of its share at every point. A source has a whole number of turns in a
+cycle, after which the pattern repeats, so one cycle plans any number of blocks.
+What rounding to whole turns adds to a source, its blocks are smaller by, so its
+share of the text stays that of its weight over any number of cycles.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import functions as F
 
 from resale_analytics.llm.shared import free_name, written
 
-#: Slots in a cycle; weights are rounded to this many parts.
+#: Slots in a cycle, if all weights are whole parts of it.
 CYCLE = 1000
-#: Characters in a block.
+#: Characters in a block at most, besides those that its last document has over.
 BLOCK_CHARS = 200_000
 #: Rows of a source that one task numbers.
 LANE_ROWS = 5_000
@@ -32,29 +34,26 @@ def tempered_weights(sizes: DataFrame, power: float = 0.7) -> DataFrame:
 
 
 def cycle(weights: DataFrame, slots: int = CYCLE) -> DataFrame:
-    """The schedule of one cycle: source, turn (its k-th block in the cycle), turns and slot.
+    """The schedule of one cycle: source, turn (its k-th block in the cycle), turns, size and slot.
 
-    Every source gets at least one slot, and the rounding keeps the sum, by
-    the largest remainders. Needs at most ``slots`` sources; further parts are
-    added to the cycle when there are more.
+    A source's share of ``slots`` is rounded up to whole turns, so the cycle
+    can be longer by one slot for each source. ``size`` is the part of a full
+    block that each of its blocks has, so that all turns together hold its
+    share exactly. With more than ``slots`` / 20 sources, slots are added.
     """
     given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     every = Window.partitionBy(F.lit(0))  # one row a source
-    counted = given.withColumns({"all": F.count("*").over(every), "total": F.sum("weight").over(every)})
-    counted = counted.withColumn("slots", F.greatest(F.lit(slots), F.col("all") * 20))
-    # One slot each, then the rest in proportion; what rounding down leaves goes to the largest remainders.
-    exact = F.col("weight") / F.col("total") * (F.col("slots") - F.col("all"))
-    shares = counted.withColumns({"whole": F.floor(exact), "part": exact - F.floor(exact)})
-    spare = F.col("slots") - F.col("all") - F.sum("whole").over(every)
-    nth = F.row_number().over(every.orderBy(F.desc("part"), "source"))
-    turns = (F.col("whole") + 1 + (nth <= spare).cast("int")).cast("int")
-    row = shares.select("slots", "source", turns.alias("turns")).groupBy("slots").agg(
-        F.sort_array(F.collect_list(F.struct("source", "turns"))).alias("all"))
+    share = F.col("weight") / F.sum("weight").over(every) * F.greatest(F.lit(slots), F.count("*").over(every) * 20)
+    shares = given.withColumn("share", share)
+    turns = F.greatest(F.ceil(F.col("share") - 1e-6), F.lit(1)).cast("int")
+    shares = shares.withColumn("turns", turns).withColumns(
+        {"size": F.col("share") / F.col("turns"), "slots": F.sum("turns").over(every)})
+    row = shares.groupBy("slots").agg(F.sort_array(F.collect_list(F.struct("source", "turns", "size"))).alias("all"))
 
     start = F.struct(F.transform("all", lambda x: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("picks"))
     picks = F.aggregate(F.sequence(F.lit(0), F.col("slots").cast("int") - 1), start, _next_pick)["picks"]
     return (row.select("all", F.posexplode_outer(picks).alias("slot", "at"))
-            .select(F.get("all", "at").alias("x"), "slot").select("x.source", "x.turns", "slot")
+            .select(F.get("all", "at").alias("x"), "slot").select("x.source", "x.turns", "x.size", "slot")
             .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1))
 
 
@@ -78,8 +77,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     sources' sizes. ``slot`` orders the blocks and ``position`` the documents
     of a block; both are longs from 0. Every document has exactly one place.
     When a source runs out, its later slots stay empty and the others keep
-    their proportions. ``draw``, a hash of key and text, fixes the order within a source. Sources without a weight follow at the end in the same
-    way as if they had one slot in a cycle. A null source is a source of its
+    their proportions. ``draw``, a hash of key and text, fixes the order
+    within a source. Sources without a weight get a very small one. A null source is a source of its
     own and null texts have length 0. Repeated rows get places next to each other.
     """
     spark = docs.sparkSession
@@ -105,13 +104,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     begun = (laned.withColumn("begun", F.sum("chars").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars"))
              .withColumn("nth", F.row_number().over(within)))
     placed = begun.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("lane") == F.col("at")))
-    begin = F.col("offset") + F.col("begun")
-    blocks = placed.select(key, "draw", "source", F.floor(begin / block_chars).alias("block"), "lane", "nth")
+    placed = placed.select(key, "draw", "source", (F.col("offset") + F.col("begun")).alias("begin"), "lane", "nth")
 
-    turns = plan.groupBy("source").agg(F.max("turns").alias("turns"), F.sort_array(F.collect_list(
+    turns = plan.groupBy("source").agg(F.max("turns").alias("turns"), F.max("size").alias("size"), F.sort_array(F.collect_list(
         F.struct("turn", "slot"))).alias("pattern")).withColumnRenamed("source", "of")
     length = plan.agg(F.count("*").alias("length")).first()["length"]
-    timed = blocks.join(F.broadcast(turns), blocks["source"].eqNullSafe(turns["of"]))  # one row a source
+    timed = placed.join(turns, placed["source"].eqNullSafe(turns["of"])).withColumn(  # one row a source
+        "block", F.floor(F.col("begin") / (F.col("size") * block_chars)))
     slot = F.floor(F.col("block") / F.col("turns")) * length + F.element_at(
         F.col("pattern")["slot"], (F.col("block") % F.col("turns")).cast("int") + 1)
     return timed.select(key, "draw", F.col("source").alias(source), "block", slot.cast("long").alias("slot"),
@@ -130,7 +129,7 @@ def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, key: str =
     """The rows of ``docs`` in the mixed order: sorted partitions, and partitions in sequence.
 
     Written as files, they can be read one after the other as a mixed stream.
-    With ``place``, a column of that name sorts the rows in this order wherever they are read.
+    With ``place``, rows stay where they are, and a column of that name sorts them in this order.
     """
     docs = docs if place is None else docs.drop(place)
     places = mix_sources(docs, weights, key=key, text=text, source=source)
@@ -138,6 +137,7 @@ def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, key: str =
     places = places.groupBy(F.col(key).alias(name), F.col("draw").alias(draw)).agg(
         F.min("slot").alias(slot), F.min("position").alias(position))
     same = (F.xxhash64(docs[key], docs[text]) == places[draw]) & docs[key].eqNullSafe(places[name])
-    return (docs.join(places, same).repartitionByRange(slot, position).sortWithinPartitions(slot, position)
-            .select(*docs.columns, *([] if place is None else [F.struct(
-                F.col(slot).alias("slot"), F.col(position).alias("position")).alias(place)])))
+    placed = docs.join(places, same)
+    if place is not None:
+        return placed.select(*docs.columns, F.struct(F.col(slot).alias("slot"), F.col(position).alias("position")).alias(place))
+    return placed.repartitionByRange(slot, position).sortWithinPartitions(slot, position).select(*docs.columns)

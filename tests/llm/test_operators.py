@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from resale_analytics.llm import (bin_completion, chat_format, exact_dedup, golomb, html_extract, ngram_join, packing,
                                   prefix_tree, quality_rules, source_mixing, token_counts, url_filter, web_archive)
@@ -152,6 +153,15 @@ def test_quality_measures_and_verdicts(spark, docs):
     assert quality_rules.good_documents(docs).columns == docs.columns
 
 
+def test_quality_can_be_filtered(docs):
+    judged = quality_rules.judge_quality(docs)
+    all_rows = judged.collect()
+    some = judged.where("kept AND NOT base_failed AND n_words > 60").select("doc_id").collect()
+    assert {r["doc_id"] for r in some} == {r["doc_id"] for r in all_rows if r["kept"] and r["n_words"] > 60}
+    plan = judged.where("kept AND NOT base_failed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("monotonically_increasing_id") == 1
+
+
 def test_quality_rejects_texts_without_common_words(spark):
     # Texts made up for the test.
     english = ("the boats of the village go out in the morning and it is late when they are back with fish for the market "
@@ -242,18 +252,31 @@ def test_page_text_keeps_a_lead_outside_the_inner_container(spark):
 
 
 def test_mix_stays_within_a_block_of_the_weights(spark, docs, nothing):
-    weights = spark.createDataFrame([(f"s{i}", float(1 + i * i)) for i in range(7)], "source string, weight double")
-    plan = sorted(source_mixing.cycle(weights, 200).collect(), key=lambda r: r["slot"])
-    turns, done = {r["source"]: r["turns"] for r in plan}, Counter()
-    for t, row in enumerate(plan, 1):
-        done[row["source"]] += 1
-        assert all(abs(done[s] - t * n / len(plan)) < 1 for s, n in turns.items())
-    assert done == turns
+    given = {f"s{i}": float(1 + i * i) for i in range(7)} | {"rare": 0.0005 * 98}
+    weights = spark.createDataFrame([*given.items()], "source string, weight double")
+    plan = sorted(source_mixing.cycle(weights, 1000).collect(), key=lambda r: r["slot"])
+    text, total = dict.fromkeys(given, 0.0), 0.0
+    for _ in range(50):  # also over many cycles
+        for row in plan:
+            text[row["source"]] += row["size"]
+            total += row["size"]
+            assert row["size"] <= 1 + 1e-9
+            assert all(abs(text[s] - total * w / sum(given.values())) < 1 for s, w in given.items())
     mixed = source_mixing.in_mixed_order(docs)
     assert mixed.columns == docs.columns and sorted(r["doc_id"] for r in mixed.collect()) == list(range(len(_texts())))
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
+def test_a_rare_source_keeps_its_share_of_the_mixed_text(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"),
+                                      F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
+    weights = spark.createDataFrame([("a", 0.9995), ("b", 0.0005)], "source string, weight double")
+    places = source_mixing.mix_sources(rows, weights, block_chars=10).select("source", "slot", "position").toPandas()
+    places = places.sort_values(["slot", "position"])
+    rare = (places["source"] == "b").to_numpy().cumsum()[:20_000]
+    assert np.abs(rare - 0.0005 * np.arange(1, 20_001)).max() <= 2  # a block, and a document that lies over its end
+
+
 def test_packed_sequences_follow_the_mix(spark, tokenizer):
     import corpus_pipeline
 
