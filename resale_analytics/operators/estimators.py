@@ -9,14 +9,14 @@ Spark ML persistence.
 Presets (seed 42):
     ridge            L2 linear regression, alpha = 1, intercept unpenalised.
     random_forest    300 trees, all features at every split, depth <= 30, leaves >= 1 row.
-    gbt_histogram    100 rounds, rate 0.1, depth 5 (<= 31 leaves), >= 20 rows per leaf, 255 bins.
+    gbt_histogram    100 rounds, rate 0.1, depth 4 (<= 31 leaves), >= 20 rows per leaf, 255 bins.
     gbt_subsampled   600 rounds, rate 0.05, depth 6, 90% of rows and of features per tree.
-    gbt_wide         600 rounds, rate 0.05, depth 6 (<= 63 leaves), >= 20 rows per leaf.
+    gbt_wide         600 rounds, rate 0.05, depth 5 (<= 63 leaves), >= 20 rows per leaf.
     gbt_deep         800 rounds, rate 0.05, depth 8.
     mlp_regressor    ReLU network (128, 64) with early stopping (see ``mlp``).
 
-MLlib grows trees level by level, so a leaf budget becomes the depth
-ceil(log2(leaves)); it has no L2 leaf penalty, so search grids leave it out.
+MLlib grows trees level by level, so a leaf budget becomes the largest depth
+that can't exceed it; it has no L2 leaf penalty, so search grids leave it out.
 
 Ridge: MLlib's normal-equation solver standardises the label internally and
 divides the penalty by the label's deviation, so ``regParam = alpha * sd / n``
@@ -25,7 +25,6 @@ reproduces the closed-form minimiser of sum (z - b - w.x)^2 + alpha |w|^2.
 
 from __future__ import annotations
 
-import math
 from typing import Any
 
 from pyspark import StorageLevel
@@ -47,11 +46,11 @@ DEFAULTS: dict[str, dict[str, Any]] = {
     "ridge": {"alpha": 1.0},
     "random_forest": {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 1,
                       "featureSubsetStrategy": "all", "subsamplingRate": 1.0},
-    "gbt_histogram": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20,
+    "gbt_histogram": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 4, "minInstancesPerNode": 20,
                       "maxBins": 255},
     "gbt_subsampled": {"maxIter": 600, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.9,
                        "featureSubsetStrategy": "0.9"},
-    "gbt_wide": {"maxIter": 600, "stepSize": 0.05, "maxDepth": 6, "minInstancesPerNode": 20},
+    "gbt_wide": {"maxIter": 600, "stepSize": 0.05, "maxDepth": 5, "minInstancesPerNode": 20},
     "gbt_deep": {"maxIter": 800, "stepSize": 0.05, "maxDepth": 8},
     "mlp_regressor": {"hidden": [128, 64], "lr": 1e-3, "batch_size": 256, "epochs": 300, "patience": 25},
 }
@@ -94,7 +93,8 @@ def _regressor(model: str, params: dict[str, Any], vectors: DataFrame, seed: int
         execution = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
         return RandomForestRegressor(seed=seed, bootstrap=True, **common, **execution, **params)
     if model.startswith("gbt_"):
-        return GBTRegressor(seed=seed, lossType="squared", **common, **params)
+        # A checkpoint every ten rounds, the default, takes about a tenth of the time.
+        return GBTRegressor(seed=seed, lossType="squared", checkpointInterval=100, **common, **params)
     raise ValueError(f"unknown model {model!r}")
 
 
@@ -109,7 +109,7 @@ def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None
     prep = PipelineModel(stages=preprocessing_stages(stats))
     vectors = prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))
     if model != "ridge":
-        vectors = in_fixed_places(vectors, ROWS_PER_FOREST_TASK if model == "random_forest" else ROWS_PER_TREE_TASK)
+        vectors = in_fixed_places(vectors, ROWS_PER_TASK)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _regressor(model, settings, vectors, seed).fit(vectors)
@@ -130,9 +130,8 @@ def linear_weights(model: PipelineModel) -> tuple[float, list[float]] | None:
     return None
 
 
-#: A forest grows many trees in each pass, so fewer rows keep a task busy. Boosting runs several small
-#: jobs for each level of one tree.
-ROWS_PER_TREE_TASK, ROWS_PER_FOREST_TASK = 25_000, 2_500
+#: Rows of a task that grows trees.
+ROWS_PER_TASK = 2_500
 
 
 def in_fixed_places(vectors: DataFrame, rows_per_task: int) -> DataFrame:
@@ -163,7 +162,3 @@ def draw_settings(model: str, n: int, seed: int = vocab.SEED) -> list[dict[str,
     if len(combos) <= n:
         return combos
     return random.Random(seed).sample(combos, n)
-
-
-def depth_for_leaves(leaves: int) -> int:
-    return max(1, math.ceil(math.log2(leaves)))

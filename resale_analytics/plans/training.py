@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from ..functions.text import model_family
 from ..operators import estimators as est
 from ..operators import evaluation as ev
 from ..operators import features as feat
+from ..operators import fit_runs
 from ..operators import resampling as rs
 from ..operators import splitting as spl
 from .cleaning import clean_snapshots, listings_version, rows_with_label
@@ -176,49 +178,66 @@ _TUNINGS: dict[tuple, tuple] = {}
 
 
 def sweep_target(spark: SparkSession, folder: str, target: str, quick: bool = False,
-                 samplers: list[str] | None = None, models: list[str] | None = None) -> list[dict]:
+                 samplers: list[str] | None = None, models: list[str] | None = None,
+                 record: str | None = None) -> list[dict]:
     """Fit every sampler x model on the training split; metrics on the test split.
 
     One sweep per session, folder, target and grid is run; later callers (the
-    winner, the pivot, tuning, training) reuse its table.
+    winner, the pivot, tuning, training) reuse its table. ``record`` is a
+    shared folder that keeps finished fits for a later session: a sweep that
+    was stopped goes on where it ended, unless the listings or settings changed.
     """
     key = (spark.sparkContext.applicationId, folder, listings_version(spark, folder), target, quick, tuple(samplers or ()), tuple(models or ()))
     if key not in _SWEEPS:
-        _SWEEPS[key] = _run_sweep(spark, folder, target, quick, samplers, models)
+        samplers = samplers or (QUICK_SAMPLERS if quick else SAMPLERS)
+        models = models or (est.QUICK_MODELS if quick else est.MODEL_ORDER)
+        train, test = train_test(spark, folder, target)
+        _SWEEPS[key] = compare_models(train, test, samplers, models, record or sess.work_path(spark, "finished_fits"),
+                                      f"{listings_version(spark, folder)} {target}")
+        for r in _SWEEPS[key]:
+            r["target"] = target
     return [dict(r) for r in _SWEEPS[key]]
 
 
-def _run_sweep(spark: SparkSession, folder: str, target: str, quick: bool,
-               samplers: list[str] | None, models: list[str] | None) -> list[dict]:
-    train, test = train_test(spark, folder, target)
-    samplers = samplers or (QUICK_SAMPLERS if quick else SAMPLERS)
-    models = models or (est.QUICK_MODELS if quick else est.MODEL_ORDER)
-    rows, seq = [], 0
+def compare_models(train: DataFrame, test: DataFrame, samplers: list[str], models: list[str], record: str,
+                   data: str) -> list[dict]:
+    """Test metrics, time and training rows of every sampler x model, samplers outermost.
+
+    ``data`` names the rows, so that figures in ``record`` are used for the same ones only.
+    """
+    spark, found = train.sparkSession, []
+    names = {(s, m): f"{data} {s} {m} {json.dumps(est.DEFAULTS[m], sort_keys=True)}" for s in samplers for m in models}
+    done = fit_runs.finished_fits(spark, record)
     for sampler in samplers:
-        resampled = resample(train, sampler).withColumnRenamed("source_row_id", "row_id")
-        path = sess.work_path(spark, f"resampled_{target}_{sampler}")
-        resampled.write.mode("errorifexists").parquet(path)
-        fitted_rows = spark.read.parquet(path)
-        n_rows = fitted_rows.count()
-        for model in models:
-            seq += 1
-            t0 = time.perf_counter()
-            fitted = est.fit_model(fitted_rows, model)
-            metrics = test_metrics(fitted, test)
-            rows.append({"target": target, "sampling": sampler, "model": model, "seq": seq, **metrics,
-                         "fit_seconds": round(time.perf_counter() - t0, 2), "train_rows": n_rows})
-    return rows
+        if any(names[sampler, m] not in done for m in models):
+            path = sess.work_path(spark, f"resampled_{sampler}")
+            resample(train, sampler).withColumnRenamed("source_row_id", "row_id").write.parquet(path)
+            rows = spark.read.parquet(path)
+            n_rows = rows.count()
+
+        def fit(model: str) -> dict[str, Any]:
+            began = time.perf_counter()
+            metrics = test_metrics(est.fit_model(rows, model), test)
+            return {**metrics, "fit_seconds": round(time.perf_counter() - began, 2), "train_rows": n_rows}
+
+        fits = {names[sampler, m]: partial(fit, m) for m in models}
+        for model, figures in zip(models, fit_runs.run_fits(spark, fits, record).values()):
+            found.append({"sampling": sampler, "model": model, "seq": len(found) + 1, **figures})
+    return found
 
 
 SWEEP_SCHEMA = ("target string, sampling string, model string, seq int, rmse double, mae double, r2 double, "
                 "fit_seconds double, train_rows bigint")
 
 
-def model_sweep(spark: SparkSession, folder: str, quick: bool = False) -> DataFrame:
-    """Every sampler x model per target with test RMSE, MAE, R^2, fit time and training rows."""
+def model_sweep(spark: SparkSession, folder: str, quick: bool = False, record: str | None = None) -> DataFrame:
+    """Every sampler x model per target with test RMSE, MAE, R^2, fit time and training rows.
+
+    The full sweep has 56 fits and takes hours; give it a ``record`` folder, so that it can be stopped.
+    """
     rows = []
     for target in vocab.TARGETS:
-        rows += sweep_target(spark, folder, target, quick)
+        rows += sweep_target(spark, folder, target, quick, record=record)
     df = spark.createDataFrame([tuple(r[k] for k in ("target", "sampling", "model", "seq", "rmse", "mae", "r2",
                                                      "fit_seconds", "train_rows")) for r in rows], SWEEP_SCHEMA)
     path = sess.work_path(spark, "model_sweep")
@@ -275,22 +294,20 @@ def tune(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_sett
 
 def _run_tuning(spark: SparkSession, train: DataFrame, model: str, sampler: str, n_settings: int,
                 seed: int) -> tuple[list[dict], dict[str, Any], str, Any]:
-    resampled = resample(train, sampler).withColumnRenamed("source_row_id", "row_id")
     path = sess.work_path(spark, f"tune_{model}_{sampler}")
-    # Synthetic rows repeat source ids, so folds are cut on a fresh arrival key.
-    keyed = resampled.withColumn("__key", F.monotonically_increasing_id())
-    keyed.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path)
-    folds = spl.kfold_assign(rows, key="__key")
-    rows = rows.join(folds, "__key")
+    resample(train, sampler).withColumnRenamed("source_row_id", "row_id").write.parquet(path)
+    # Copies and synthetic rows are in the fold of their source row, so no fold is tested on what it was fitted on.
+    rows = spark.read.parquet(path).join(spl.kfold_assign(train), "row_id")
     settings = est.draw_settings(model, n_settings, seed)
-    results = []
-    for i, params in enumerate(settings, start=1):
-        scores = []
-        for f in range(3):
-            fitted = est.fit_model(rows.where(F.col("fold") != f), model, params)
-            scores.append(test_metrics(fitted, rows.where(F.col("fold") == f))["rmse"])
-        results.append({"setting_no": i, "params": json.dumps(params, sort_keys=True), "cv_rmse": sum(scores) / 3})
+
+    def score(params: dict[str, Any], fold: int) -> dict[str, Any]:
+        return test_metrics(est.fit_model(rows.where(F.col("fold") != fold), model, params), rows.where(F.col("fold") == fold))
+
+    fits = {f"{i} {fold}": partial(score, params, fold) for i, params in enumerate(settings, start=1) for fold in range(3)}
+    scores = fit_runs.run_fits(spark, fits, sess.work_path(spark, "finished_fits"))
+    results = [{"setting_no": i, "params": json.dumps(params, sort_keys=True),
+                "cv_rmse": sum(scores[f"{i} {fold}"]["rmse"] for fold in range(3)) / 3}
+               for i, params in enumerate(settings, start=1)]
     best = min(results, key=lambda r: (r["cv_rmse"], r["setting_no"]))
     for r in results:
         r["chosen"] = r is best
