@@ -16,6 +16,7 @@ from ..functions import requests as rq
 from ..functions.randomness import uniform
 from ..functions.text import model_family
 from ..operators import evaluation as ev
+from ..operators import node_tables
 from ..operators import specs as sp
 from ..sources import tables
 from .cleaning import clean_snapshots
@@ -55,6 +56,15 @@ def score_listings_with_specs(spark: SparkSession, folder: str) -> DataFrame:
     return scored_listings(clean_snapshots(spark, folder), specs).drop("model")
 
 
+def score_published_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned listing scored under every tree ensemble published as a node table, beside the actual value."""
+    specs = _specs(spark, folder)
+    found = {s.spec_id: [F.lit(s.target).alias("target"), F.col(s.target).cast("double").alias("actual")] for s in specs}
+    scored = node_tables.score_ensembles(clean_snapshots(spark, folder), {s.spec_id: sp.feature_vector(s) for s in specs},
+                                         tables.read_table(spark, folder, "tree_nodes"), found)
+    return scored.select("row_id", "spec_id", "target", "score", "actual")
+
+
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec: rows with a known actual, RMSE, MAE and R^2 of its scores."""
     specs = _specs(spark, folder)

@@ -621,3 +621,42 @@ def score_portable_trees(spark: SparkSession, folder: str, target: str = vocab.T
         "row_id", F.col("label").alias("actual"),
         F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction")).alias("model_score"))
     return portable.join(own, "row_id").select("row_id", "log_score", "score", "model_score", "actual")
+
+
+def export_tree_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted trees of each target as a node table, which a second scorer reads without the training objects.
+
+    The node table, preprocessing constants and recorded cases of a target
+    are written side by side. The cases are replayed from the node table first.
+    """
+    path, found = sess.work_path(spark, "tree_ensembles"), None
+    for target in vocab.TARGETS:
+        train, test = train_test(spark, folder, target)
+        nodes = publish_trees(est.fit_model(train, "gbt_histogram"), test, f"{path}/{target}")
+        own = nodes.select(F.lit(target).alias("target"), "*")
+        found = own if found is None else found.union(own)
+    return found
+
+
+def publish_trees(model: Any, rows: DataFrame, path: str) -> DataFrame:
+    """Write a boosted model under ``path`` as nodes, constants and cases drawn from ``rows``; returns the nodes.
+
+    Raises an error when the node table doesn't reproduce the model on the cases.
+    """
+    from ..operators import node_tables
+    from ..operators import portable_trees as pt
+    from .serving import sample_rows
+    spark, stats = rows.sparkSession, model.feature_stats
+    next(s for s in model.stages if hasattr(s, "treeWeights")).save(f"{path}/ensemble")
+    node_tables.node_table(*pt.export_trees(spark, f"{path}/ensemble")).write.parquet(f"{path}/nodes")
+    feat.stats_frame(spark, stats).write.parquet(f"{path}/constants")
+    cases = est.predict(model, sample_rows(rows, vocab.N_PARITY, 0), ["row_id", *vocab.FEATURES])
+    cases.withColumn("expected", F.greatest("prediction", F.lit(0.0))).drop("prediction").write.parquet(f"{path}/cases")
+
+    nodes, cases = spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/cases")
+    vector = F.array(*map(F.expr, feat.slot_expressions(stats)))
+    replayed = node_tables.score_ensembles(cases, {0: vector}, nodes.withColumn("spec_id", F.lit(0)), {0: [F.col("expected")]})
+    close = F.abs(F.col("score") - F.col("expected")) <= 1e-6 * F.greatest(F.lit(1.0), "expected")
+    if replayed.where(~F.coalesce(close, F.lit(False))).count():
+        raise ValueError(f"the node table in {path} doesn't reproduce its model")
+    return nodes

@@ -7,14 +7,17 @@ fields by the file's header, by name, never by position.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema, vocab
 from ..operators.ranking import broadcast_if_small, ordered_index
+from ..session import work_path
 
 LISTING_FIELDS = [f for f in vocab.RAW_FIELDS]
 
@@ -65,41 +68,60 @@ def stack_snapshots(listing_rows: DataFrame, snapshot_files: DataFrame, mode: st
     return bound.select(*cols)
 
 
-def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read header-bearing snapshot CSV files and stack them by column name.
+def _header_fields(line: str) -> list[str]:
+    return next(csv.reader([line.removeprefix("\ufeff")]), [])
 
-    Each distinct header shape is read separately (the CSV reader binds a
-    schema by position), then the shapes are unioned by name; a missing
-    column becomes null. Row order within a file is kept in ``line_no``.
+
+def load_snapshot_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of the snapshot CSV files below ``folder`` as text, bound to fields by each file's own header.
+
+    Columns: seq (the place over all files in name order, from 1), file_name
+    (below ``folder``), line_no (the record's place in its file) and the raw
+    fields; those that a file lacks, and empty values, are null. Columns of
+    other names are ignored. A record may hold line breaks; a line break is a
+    line feed.
+
+    Files with equal headers are read together. A file goes to one task whole,
+    so the numbers that its records get there follow each other. The
+    records are kept as Parquet, and only their numbers are read again to place
+    the files one after the other.
     """
-    if not paths:
-        raise NoSnapshotFiles("no snapshot CSV paths given")
-    frames = []
-    for path in paths:
-        header = spark.read.text(path).limit(1).collect()
-        if not header:
-            continue
-        names = _split_header(header[0][0])
-        file_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.schema(file_schema)
-              .option("header", True).option("multiLine", True).option("escape", '"')
-              .option("encoding", "UTF-8").csv(path)
-              .withColumn("file_name", F.input_file_name()))
-        frames.append(df)
-    if not frames:
-        raise NoSnapshotFiles("all snapshot CSV files are empty")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    for f in LISTING_FIELDS:
-        if f not in out.columns:
-            out = out.withColumn(f, F.lit(None).cast("string"))
-    return out
-
-
-def _split_header(line: str) -> list[str]:
-    import csv
-    return next(csv.reader([line]))
+    root = folder.rstrip("/")
+    name = F.substring_index(F.col("_metadata.file_path"), f"/{root.rpartition('/')[2]}/", -1)
+    found = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    try:
+        lines = spark.read.options(**found).text(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise NoSnapshotFiles(f"no folder {folder}") from error
+    first = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        name.alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    headers: dict[str, list[str]] = {}
+    for file in first.groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():
+        headers.setdefault(file["header"], []).append(f"{root}/{file['file']}")
+    if not headers:
+        raise NoSnapshotFiles(f"no snapshot CSV file in {folder}")
+
+    records = None
+    for header, paths in headers.items():
+        fields = [f.strip() for f in _header_fields(header)]
+        read = (spark.read.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(fields))]))
+                .options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', encoding="UTF-8").csv(paths))
+        value = lambda f: F.nullif(F.col(f"c{fields.index(f)}"), F.lit("")) if f in fields else F.lit(None).cast("string")
+        own = read.select(name.alias("file_name"), F.monotonically_increasing_id().alias("at"),
+                          *[value(f).alias(f) for f in LISTING_FIELDS])
+        records = own if records is None else records.union(own)
+    path = work_path(spark, "snapshot_records")
+    records.write.parquet(path)
+    records = spark.read.schema(records.schema).parquet(path)
+
+    files = records.groupBy("file_name").agg(F.min("at").alias("first"), F.count("*").alias("records"))
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
+    files = files.withColumn("before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+    line = F.col("at") - F.col("first") + 1
+    return records.join(files, "file_name").select((F.col("before") + line).alias("seq"), "file_name",
+                                                   line.cast("int").alias("line_no"), *LISTING_FIELDS)
 
 
 def write_snapshot_csv(rows: DataFrame, path: str, fields: Sequence[str] = LISTING_FIELDS,
