@@ -6,16 +6,21 @@ per micro-batch id. A batch that is replayed after a failure overwrites its
 own folder, so outputs are exactly-once whatever the batching, and a stopped
 job resumes from its checkpoint.
 
-State lives in the output tables themselves (the ids already seen), which is
-durable and needs no state store: a batch reads only the folders of earlier
-batch ids, so a replay sees the same state as the first attempt.
+The jobs that remember every id forever keep them in the output tables
+themselves: a batch reads only the folders of earlier batch ids, so a replay
+sees the same state as the first attempt. ``ingest_recent`` forgets ids, keeps
+the others in Spark's state store, and writes through the Parquet sink.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from .. import session as sess
@@ -128,44 +133,66 @@ def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
                       "product_ratings_count", "location", "sold_date", "page")
 
 
+#: Which of a day's rows counts as the first to arrive.
+ARRIVAL_ORDER = ["ingested_at", "file_name", "line_no", "row_id"]
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _first_of_each_day(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(ARRIVAL_ORDER, na_position="first").drop_duplicates(["listing_id", "day"])
+
+
+def _new_arrivals(days: int):
+    """The state function of ``ingest_recent``: a listing's state is the day of its row kept last."""
+
+    def choose(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        first = None  # one row a day, however many arrive
+        for chunk in chunks:
+            first = _first_of_each_day(chunk if first is None else pd.concat([first, chunk]))
+        last, kept = state.get[0] if state.exists else None, []
+        for day, row in zip(first["day"], first["row"]):
+            if last is None or day - last >= days:
+                last = int(day)
+                kept.append(row)
+        state.update((last,))
+        # A row may be ``days`` days late; two more cover the parts of days and the time zone.
+        state.setTimeoutTimestamp((last + days + 2) * 86_400_000)
+        yield pd.DataFrame({"row": kept}, dtype=object)
+
+    return choose
+
+
 def ingest_recent(spark: SparkSession, source: str, files: DataFrame, out_root: str, checkpoint: str,
                   days: int = 120, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest listing rows, keeping the first to arrive of each id and forgetting the id ``days`` days later.
 
     A row is a repeat when a kept row of its id arrived less than ``days`` days
-    before. So a batch reads only the output of that many days, however long
-    the history is. Days are those of ``ingested_at``; rows should arrive in its order.
+    before. Days are those of ``ingested_at``. The ids are in Spark's state
+    store, one number each, and expire by watermark: no batch reads earlier
+    output, and the state doesn't grow with the history. Rows that are more
+    than ``days`` days older than the newest of earlier batches are too late
+    and left out, and so are rows without ``ingested_at``.
+
+    Each task first keeps one row for each id and day, so the rows without an
+    id, which are one group, don't crowd the task that holds their state.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cols = schema.fieldNames()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(broadcast_if_small(files.select("file_name").distinct()), "file_name", "left_semi") \
-            .withColumn("day", F.to_date("ingested_at"))
-        start = rows.agg(F.min("day")).first()[0]
-        if start is None:
-            return
-        # At most one row for each id and day goes on, so no id is too large for the list below.
-        first = first_by_key(rows, ["listing_id", "day"], ["ingested_at", "file_name", "line_no", "row_id"])
-        recent = _earlier(spark, out_root, batch_id, _ddl(schema) + ", day date").where(
-            F.col("day") > F.date_sub(F.lit(start), days))
-        known = recent.groupBy(F.col("listing_id").alias("of")).agg(F.max("day").alias("last"))
-        each = (first.groupBy("listing_id").agg(F.sort_array(F.collect_list(F.struct("day", F.struct(*cols).alias("row"))))
-                                                .alias("arrivals"))
-                .join(known, F.col("listing_id").eqNullSafe(F.col("of")), "left"))
-        begin = F.struct(F.col("last"), F.filter("arrivals", lambda x: F.lit(False)).alias("kept"))
-        new = lambda state, x: state["last"].isNull() | (F.date_diff(x["day"], state["last"]) >= days)
-        kept = F.aggregate("arrivals", begin, lambda state, x: F.when(new(state, x), F.struct(
-            x["day"].alias("last"), F.concat(state["kept"], F.array(x)).alias("kept"))).otherwise(state))["kept"]
-        each.select(F.inline(kept)).select("row.*", "day").write.mode("overwrite").partitionBy("day") \
-            .parquet(_batch_path(out_root, batch_id))
-
-    _run(reader.parquet(stream_source(source)).writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint))
-    return spark.read.schema(schema).parquet(out_root).select(*cols)
+    rows = (reader.parquet(stream_source(source)).where(F.col("ingested_at").isNotNull())
+            .join(broadcast_if_small(files.select("file_name").distinct()), "file_name", "left_semi")
+            .select("listing_id", *ARRIVAL_ORDER, F.unix_date(F.to_date("ingested_at")).alias("day"),
+                    F.to_json(F.struct(*schema.fieldNames()), _TIMES).alias("row")))
+    fewer = rows.mapInPandas(lambda chunks: map(_first_of_each_day, chunks), rows.schema)
+    new = (fewer.withWatermark("ingested_at", f"{days} days").groupBy("listing_id")
+           .applyInPandasWithState(_new_arrivals(days), "row string", "last int", "append", GroupStateTimeout.EventTimeTimeout))
+    _run(new.select(F.from_json("row", schema, _TIMES).alias("row")).select("row.*").writeStream.format("parquet")
+         .outputMode("append").option("path", out_root).option("checkpointLocation", checkpoint))
+    return spark.read.schema(schema).parquet(out_root)
 
 
 def stream_ingest_watermarked(spark: SparkSession, folder: str, days: int = 120) -> DataFrame:

@@ -93,6 +93,31 @@ def test_recent_ingest_keeps_first_arrivals_and_forgets(spark):
         assert sorted((r.listing_id or "", r.d) for r in got.collect()) == sorted((i or "", d) for i, d in want)
 
 
+def test_recent_ingest_goes_on_after_a_stop(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-state-")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    files = spark.createDataFrame([("f",)], "file_name string")
+
+    def arrive(name, found):
+        rows = spark.createDataFrame(found, "row_id bigint, listing_id string, d int")
+        rows = rows.select("row_id", F.lit("f").alias("file_name"), F.lit(None).cast("string").alias("title"), "listing_id",
+                           F.lit(None).cast("int").alias("line_no"),
+                           F.timestamp_micros(F.col("d") * F.lit(86_400_000_000) + 123_456).alias("ingested_at"))
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
+        os.rename(f"{scratch}/{name}/{part}", f"{source}/{name}.parquet")
+        return rows
+
+    first = arrive("a", [(1, "x", 0), (2, "x", 0), (3, None, 1), (4, "y", 2)])
+    out, progress = f"{scratch}/out", f"{scratch}/progress"
+    got = jobs.ingest_recent(spark, source, files, out, progress, 10)
+    assert sorted(got.collect(), key=lambda r: r.row_id) == first.select(got.columns).where("row_id != 2").orderBy("row_id").collect()
+    arrive("b", [(5, "x", 9), (6, "y", 12), (7, None, 3), (8, "z", 3), (9, "x", 10)])
+    got = jobs.ingest_recent(spark, source, files, out, progress, 10)
+    assert sorted(r.row_id for r in got.collect()) == [1, 3, 4, 6, 8, 9]
+
+
 def test_rows_wait_for_their_file_entry(spark, tables_small):
     scratch = tempfile.mkdtemp(prefix="stream-wait-")
     staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "source")
