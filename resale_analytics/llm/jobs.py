@@ -87,7 +87,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "web_archives")
     web_archive.write_archives(read_table(spark, folder, "pages"), path)
     captures = web_archive.transactions(web_archive.read_archives(spark, path, payloads=False))
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r":(-?\d+)>$", 1).try_cast("long")
     revisit = F.col("response.type") == "revisit"
     return captures.select(
         number("capture_id").alias("page_id"),

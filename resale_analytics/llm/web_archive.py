@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,36 +49,43 @@ def capture_records(pages: DataFrame, key: str = "page_id", url: str = "url", ht
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest key is written as response and the others as revisits
     that refer to it. A null payload counts as empty and a null URL is left out.
+
+    Record ids hold the row's number and end in its key, so each row is a
+    capture of its own, also where keys repeat or are null (the largest). The
+    rows are read twice and must come in the same order, as a stored table's do.
+    WARC-Date is the time of this call.
     """
+    now = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     payload = F.coalesce(F.col(html), F.lit(""))
-    rows = pages.select(F.col(key).cast("string").alias("name"), F.col(key).alias("id"), F.col(url).alias("url"),
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(url).alias("url"),
                         payload.alias("payload"), payload_digest(payload).alias("digest"),
                         F.octet_length(payload).alias("bytes"))
     firsts = written(pages.sparkSession, rows.where(F.col("bytes") >= least_bytes)
-                     .groupBy(F.col("digest").alias("of")).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                     .groupBy(F.col("digest").alias("of")).agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.count("*").alias("n"))
                      .where("n > 1").drop("n"), "repeated_payloads")
     rows = rows.join(firsts, (F.col("digest") == F.col("of")) & (F.col("bytes") >= least_bytes), "left")
 
-    again = F.col("first").isNotNull() & (F.col("first") != F.col("id"))
+    again = F.col("first").isNotNull() & (F.col("first.row") != F.col("row"))
     digest = F.concat(F.lit("sha1:"), "digest")
-    name = lambda kind, of="name": F.concat(F.lit(f"<urn:capture:{kind}:"), F.col(of).cast("string"), F.lit(">"))
+    text = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+    name = lambda kind, of="": F.concat(F.lit(f"<urn:capture:{kind}:"), text(f"{of}row"), F.lit(":"), text(f"{of}id"), F.lit(">"))
     answer = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                       F.col("bytes").cast("string"), F.lit(CRLF + CRLF))
     main = _record([
-        ("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", name("response")),
+        ("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", name("response")), ("WARC-Date", now),
         ("WARC-Target-URI", _one_line("url")), ("WARC-Payload-Digest", digest),
-        ("WARC-Refers-To", F.when(again, name("response", "first"))),
+        ("WARC-Refers-To", F.when(again, name("response", "first."))),
         ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         ("Content-Type", F.lit("application/http; msgtype=response"))],
         F.concat(answer, F.when(again, "").otherwise(F.col("payload"))))
     request = _record([
-        ("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request")), ("WARC-Concurrent-To", name("response")),
+        ("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request")), ("WARC-Date", now), ("WARC-Concurrent-To", name("response")),
         ("WARC-Target-URI", _one_line("url")), ("Content-Type", F.lit("application/http; msgtype=request"))],
         F.concat(F.lit("GET "), F.coalesce(_one_line("url"), F.lit("/")), F.lit(f" HTTP/1.1{CRLF}{CRLF}")))
     metadata = _record([
-        ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata")), ("WARC-Concurrent-To", name("response")),
+        ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata")), ("WARC-Date", now), ("WARC-Concurrent-To", name("response")),
         ("Content-Type", F.lit("application/warc-fields"))],
-        F.concat(F.lit("page-key: "), "name", F.lit(CRLF)))
+        F.concat(F.lit("page-key: "), text("id"), F.lit(CRLF)))
     return rows.select(F.concat_ws(CRLF + CRLF, request, main, metadata).alias("value"))
 
 
