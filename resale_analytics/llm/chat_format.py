@@ -135,7 +135,9 @@ def format_chats(turns: DataFrame, chat: str = "conv_id", turn: str = "turn", ro
     The ``rendered`` parts of a conversation, joined in the order of ``nth``,
     are its text: each turn as ``<|role|>``, a line break, its words, and
     ``<|end|>`` with a line break. Merged turns stand in one turn, a blank line
-    apart; ``insert`` puts an empty turn first.
+    apart; ``insert`` puts an empty turn first. ``<|`` within a text is written
+    ``<\\|``, so that no text can open or close a turn; a text's own ``<\\|`` gets
+    one more backslash, so the original can be restored.
 
     Turns are ordered by number, then role and text; repeated rows are turns
     of their own. A null or unknown role costs a relabel, a null text is
@@ -184,5 +186,6 @@ def format_chats(turns: DataFrame, chat: str = "conv_id", turn: str = "turn", ro
     lead = (F.when(F.col("action") == "merge", "\n\n")
             .when(F.col("action") == "insert", F.concat(start, opened(missing), close, opened(F.col("role"))))
             .otherwise(F.concat(start, opened(F.col("role")))))
-    rendered = F.concat(lead, "text", F.when(last, close).otherwise(""))
+    words = F.regexp_replace("text", r"<(\\*)\|", r"<$1\\|")
+    rendered = F.concat(lead, words, F.when(last, close).otherwise(""))
     return each.select("conv_id", "turn", "nth", "given_role", "role", "action", rendered.alias("rendered"))
