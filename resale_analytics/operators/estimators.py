@@ -1,22 +1,21 @@
-"""Regression model presets on the log1p target, fitted with Spark MLlib.
+"""Regression model presets on the log1p target.
 
 Every preset is fitted the same way: preprocessing constants from the
-training rows, the feature vector, ``z = log1p(label)``, an MLlib regressor,
-and a final ``expm1``. The result is one ``PipelineModel`` that takes raw
-fields and returns ``prediction`` on the raw scale, saved and loaded with
-Spark ML persistence.
+training rows, the feature vector, ``z = log1p(label)``, a regressor, and a
+final ``expm1``. The fitted model takes raw fields and returns ``prediction``
+on the raw scale. Ridge and forest are MLlib regressors in a ``PipelineModel``;
+see ``boosting`` and ``mlp`` for the others.
 
 Presets (seed 42):
     ridge            L2 linear regression, alpha = 1, intercept unpenalised.
     random_forest    300 trees, all features at every split, depth <= 30, leaves >= 1 row.
-    gbt_histogram    100 rounds, rate 0.1, depth 4 (<= 31 leaves), >= 20 rows per leaf, 255 bins.
+    gbt_histogram    100 rounds, rate 0.1, up to 31 leaves, >= 20 rows per leaf, 255 bins.
     gbt_subsampled   600 rounds, rate 0.05, depth 6, 90% of rows and of features per tree.
-    gbt_wide         600 rounds, rate 0.05, depth 5 (<= 63 leaves), >= 20 rows per leaf.
+    gbt_wide         600 rounds, rate 0.05, up to 63 leaves, >= 20 rows per leaf.
     gbt_deep         800 rounds, rate 0.05, depth 8.
     mlp_regressor    ReLU network (128, 64) with early stopping (see ``mlp``).
 
-MLlib grows trees level by level, so a leaf budget becomes the largest depth
-that can't exceed it; it has no L2 leaf penalty, so search grids leave it out.
+Leaves have no L2 penalty, so search grids leave it out.
 
 Ridge: MLlib's normal-equation solver standardises the label internally and
 divides the penalty by the label's deviation, so ``regParam = alpha * sd / n``
@@ -30,13 +29,15 @@ from typing import Any
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import vocab
+from .boosting import BoostedModel, fit_boosted
 from .features import FeatureStats, fit_feature_stats, preprocessing_stages
+from .mlp import MLPModel, fit_mlp
 
 MODEL_ORDER = ["ridge", "gbt_histogram", "random_forest", "gbt_subsampled", "gbt_wide", "gbt_deep",
                "mlp_regressor"]
@@ -46,11 +47,11 @@ DEFAULTS: dict[str, dict[str, Any]] = {
     "ridge": {"alpha": 1.0},
     "random_forest": {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 1,
                       "featureSubsetStrategy": "all", "subsamplingRate": 1.0},
-    "gbt_histogram": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 4, "minInstancesPerNode": 20,
+    "gbt_histogram": {"maxIter": 100, "stepSize": 0.1, "maxLeaves": 31, "minInstancesPerNode": 20,
                       "maxBins": 255},
     "gbt_subsampled": {"maxIter": 600, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.9,
-                       "featureSubsetStrategy": "0.9"},
-    "gbt_wide": {"maxIter": 600, "stepSize": 0.05, "maxDepth": 5, "minInstancesPerNode": 20},
+                       "featureShare": 0.9},
+    "gbt_wide": {"maxIter": 600, "stepSize": 0.05, "maxLeaves": 63, "minInstancesPerNode": 20},
     "gbt_deep": {"maxIter": 800, "stepSize": 0.05, "maxDepth": 8},
     "mlp_regressor": {"hidden": [128, 64], "lr": 1e-3, "batch_size": 256, "epochs": 300, "patience": 25},
 }
@@ -59,19 +60,19 @@ DEFAULTS: dict[str, dict[str, Any]] = {
 GRIDS: dict[str, dict[str, list]] = {
     "ridge": {"alpha": [10 ** (-3 + 6 * i / 24) for i in range(25)]},
     "gbt_histogram": {"stepSize": [0.02, 0.05, 0.1, 0.2], "maxIter": [200, 400, 800],
-                      "maxDepth": [4, 5, 6, 7], "minInstancesPerNode": [10, 20, 40],
-                      "subsamplingRate": [0.8, 1.0], "featureSubsetStrategy": ["0.8", "all"]},
+                      "maxLeaves": [15, 31, 63], "minInstancesPerNode": [10, 20, 40],
+                      "subsamplingRate": [0.8, 1.0], "featureShare": [0.8, 1.0]},
     "random_forest": {"numTrees": [200, 400, 800], "maxDepth": [30, 10, 20],
                       "minInstancesPerNode": [1, 2, 5], "featureSubsetStrategy": ["0.5", "0.8", "all"]},
     "gbt_subsampled": {"maxIter": [300, 600, 1000], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [4, 6, 8, 10],
                        "subsamplingRate": [0.7, 0.9, 1.0],
-                       "featureSubsetStrategy": ["0.7", "0.9", "all"]},
-    "gbt_wide": {"maxIter": [300, 600, 1000], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [5, 6, 7],
+                       "featureShare": [0.7, 0.9, 1.0]},
+    "gbt_wide": {"maxIter": [300, 600, 1000], "stepSize": [0.02, 0.05, 0.1], "maxLeaves": [31, 63, 127],
                  "minInstancesPerNode": [10, 20, 40], "subsamplingRate": [0.7, 0.9, 1.0],
-                 "featureSubsetStrategy": ["0.7", "0.9", "all"]},
+                 "featureShare": [0.7, 0.9, 1.0]},
     "gbt_deep": {"maxIter": [400, 800, 1200], "stepSize": [0.02, 0.05, 0.1], "maxDepth": [4, 6, 8, 10],
                  "minInstancesPerNode": [1, 5, 20], "subsamplingRate": [0.8, 1.0],
-                 "featureSubsetStrategy": ["0.8", "all"]},
+                 "featureShare": [0.8, 1.0]},
     "mlp_regressor": {"hidden": [[64], [128, 64], [256, 128, 64]], "lr": [3e-4, 1e-3, 3e-3],
                       "batch_size": [128, 256]},
 }
@@ -88,23 +89,20 @@ def _regressor(model: str, params: dict[str, Any], vectors: DataFrame, seed: int
     if model == "random_forest":
         # Execution settings only (results do not change): a larger node-group
         # budget lets one pass split more nodes of the 300 trees, and cached node
-        # ids spare deep trees from re-walking every row from the root. Boosting
-        # grows one shallow tree at a time, where caching costs more than it saves.
+        # ids spare deep trees from re-walking every row from the root.
         execution = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
         return RandomForestRegressor(seed=seed, bootstrap=True, **common, **execution, **params)
-    if model.startswith("gbt_"):
-        # A checkpoint every ten rounds, the default, takes about a tenth of the time.
-        return GBTRegressor(seed=seed, lossType="squared", checkpointInterval=100, **common, **params)
     raise ValueError(f"unknown model {model!r}")
 
 
 def fit_model(train: DataFrame, model: str, params: dict[str, Any] | None = None, label: str = "label",
-              seed: int = vocab.SEED, stats: FeatureStats | None = None) -> PipelineModel:
+              seed: int = vocab.SEED, stats: FeatureStats | None = None) -> PipelineModel | BoostedModel | MLPModel:
     """Fit preprocessing and one preset on ``train``; returns raw fields -> ``prediction``."""
     settings = {**DEFAULTS[model], **(params or {})}
     if model == "mlp_regressor":
-        from .mlp import fit_mlp
         return fit_mlp(train, settings, label=label, seed=seed, stats=stats)
+    if model.startswith("gbt_"):
+        return fit_boosted(train, settings, label=label, seed=seed, stats=stats)
     stats = stats or fit_feature_stats(train)
     prep = PipelineModel(stages=preprocessing_stages(stats))
     vectors = prep.transform(train).select("features", F.log1p(F.col(label)).alias("__z"))

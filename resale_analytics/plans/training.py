@@ -560,9 +560,6 @@ def export_serving_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_specs(table: DataFrame, models: dict[str, Any], meta: dict, path: str) -> DataFrame:
     """Specs of ``models``, with cases drawn from ``table``; tree tables are written under ``path``."""
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
-    from ..operators import portable_trees as pt
     from .serving import sample_rows
     spark = table.sparkSession
     sample = sample_rows(table, vocab.N_PARITY, 0)
@@ -572,12 +569,10 @@ def serving_specs(table: DataFrame, models: dict[str, Any], meta: dict, path: st
         own = est.predict(model, sample, ["row_id", *vocab.FEATURES]).groupBy(F.lit(target).alias("target")).agg(
             F.sort_array(F.collect_list(F.struct("row_id", *vocab.FEATURES, expected))).alias("parity_cases"))
         cases = own if cases is None else cases.unionByName(own)
-        for stage in getattr(model, "stages", []):
-            if isinstance(stage, (GBTRegressionModel, RandomForestRegressionModel)):
-                stage.save(f"{path}/{target}/ensemble")
-                nodes, weights = pt.export_trees(spark, f"{path}/{target}/ensemble")
-                trees[target] = f"{path}/{target}/trees"
-                nodes.join(weights, "tree_id").write.mode("errorifexists").parquet(trees[target])
+        tables = tree_tables(model, f"{path}/{target}/ensemble")
+        if tables:
+            trees[target] = f"{path}/{target}/trees"
+            tables[0].join(tables[1], "tree_id").write.mode("errorifexists").parquet(trees[target])
     vocabularies = {"condition": vocab.CONDITIONS, "model": vocab.MODELS, "carrier_status": vocab.CARRIER_STATUSES,
                     "storage_gb": [str(s) for s in vocab.STORAGES]}
     rows = []
@@ -598,24 +593,33 @@ def serving_specs(table: DataFrame, models: dict[str, Any], meta: dict, path: st
     return specs.join(cases, "target", "left").orderBy("spec_id")
 
 
+def tree_tables(model: Any, path: str) -> tuple[DataFrame, DataFrame] | None:
+    """Nodes and tree weights of a fitted ensemble, None for other models. A forest is saved under ``path`` first."""
+    from ..operators import boosting
+    from ..operators import portable_trees as pt
+    spark = SparkSession.getActiveSession()
+    if isinstance(model, boosting.BoostedModel):
+        return model.tables(spark)
+    for stage in getattr(model, "stages", []):
+        if hasattr(stage, "treeWeights"):  # a forest, which predicts the mean of its trees
+            stage.save(path)
+            nodes, weights = pt.export_trees(spark, path)
+            return nodes, weights.withColumn("weight", F.col("weight") / sum(stage.treeWeights))
+    return None
+
+
 def score_portable_trees(spark: SparkSession, folder: str, target: str = vocab.TARGET_PRICE,
                          model: str = "gbt_histogram") -> DataFrame:
     """Test rows scored from an exported tree ensemble and published constants alone.
 
-    The boosted model is fitted on the training split, its ensemble saved and
-    read back as node and weight tables, and the test rows are scored from
-    those tables; ``model_score`` is the fitted pipeline's own score, for
-    comparison.
+    The boosted model is fitted on the training split and given as node and
+    weight tables, and the test rows are scored from those tables;
+    ``model_score`` is the fitted model's own score, for comparison.
     """
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
     from ..operators import portable_trees as pt
     train, test = train_test(spark, folder, target)
     fitted = est.fit_model(train, model)
-    ensemble = [s for s in fitted.stages if isinstance(s, (GBTRegressionModel, RandomForestRegressionModel))][0]
-    path = sess.work_path(spark, "exported_trees")
-    ensemble.write().save(path)
-    nodes, weights = pt.export_trees(spark, path)
+    nodes, weights = tree_tables(fitted, sess.work_path(spark, "exported_trees"))
     portable = pt.score_trees(test, fitted.feature_stats, nodes, weights)
     own = est.predict(fitted, test, ["row_id", "label"]).select(
         "row_id", F.col("label").alias("actual"),
@@ -644,11 +648,9 @@ def publish_trees(model: Any, rows: DataFrame, path: str) -> DataFrame:
     Raises an error when the node table doesn't reproduce the model on the cases.
     """
     from ..operators import node_tables
-    from ..operators import portable_trees as pt
     from .serving import sample_rows
     spark, stats = rows.sparkSession, model.feature_stats
-    next(s for s in model.stages if hasattr(s, "treeWeights")).save(f"{path}/ensemble")
-    node_tables.node_table(*pt.export_trees(spark, f"{path}/ensemble")).write.parquet(f"{path}/nodes")
+    node_tables.node_table(*tree_tables(model, f"{path}/ensemble")).write.parquet(f"{path}/nodes")
     feat.stats_frame(spark, stats).write.parquet(f"{path}/constants")
     cases = est.predict(model, sample_rows(rows, vocab.N_PARITY, 0), ["row_id", *vocab.FEATURES])
     cases.withColumn("expected", F.greatest("prediction", F.lit(0.0))).drop("prediction").write.parquet(f"{path}/cases")

@@ -90,16 +90,14 @@ def test_boosting_beats_mean_and_round_trips(spark):
         bundle.load_bundle(spark, tempfile.mkdtemp(prefix="empty-bundle-"))
 
 
-def test_portable_trees_match_the_model(spark):
-    from pyspark.ml.regression import GBTRegressionModel
-
+@pytest.mark.parametrize("name, settings", [("gbt_histogram", {"maxIter": 8, "maxDepth": 3}),
+                                            ("random_forest", {"numTrees": 4, "maxDepth": 4})])
+def test_portable_trees_match_the_model(spark, name, settings):
     from resale_analytics.operators import portable_trees as pt
+    from resale_analytics.plans import training
     rows = _rows(spark, 200)
-    model = est.fit_model(rows, "gbt_histogram", {"maxIter": 8, "maxDepth": 3})
-    gbt = [s for s in model.stages if isinstance(s, GBTRegressionModel)][0]
-    path = tempfile.mkdtemp(prefix="trees-") + "/m"
-    gbt.write().save(path)
-    nodes, weights = pt.export_trees(spark, path)
+    model = est.fit_model(rows, name, settings)
+    nodes, weights = training.tree_tables(model, tempfile.mkdtemp(prefix="trees-") + "/m")
     portable = pt.score_trees(rows, model.feature_stats, nodes, weights)
     own = est.predict(model, rows, ["row_id"])
     joined = portable.join(own, "row_id").collect()
