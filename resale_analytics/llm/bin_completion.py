@@ -10,6 +10,7 @@ Best-fit packing gives the first solution, and completes each open branch.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import islice
 
 #: A group of bins with equal contents: lengths in the bin, and number of such bins.
 Group = tuple[tuple[int, ...], int]
@@ -62,11 +63,7 @@ def _without(counts: dict[int, int], lengths: tuple[int, ...], times: int) -> di
 
 
 def fillings(room: int, counts: dict[int, int], width: int) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated fillings of ``room``, those with the least waste first.
-
-    A filling is dominated when a single item could stand for several of its
-    items; longer items come first here, so such fillings come last.
-    """
+    """Up to ``width`` undominated fillings of ``room``, those with the least waste first."""
     fitting = sorted((length for length in counts if length <= room), reverse=True)
     if not fitting:
         return [()]
@@ -74,14 +71,12 @@ def fillings(room: int, counts: dict[int, int], width: int) -> list[tuple[int, .
     perfect = 0
     for first in fitting:
         rest, chosen = room - first, (first,)
+        # The item or pair that fills the rest exactly, else the largest items that fit.
+        exact = next((a for a in _upto(fitting, rest)
+                      if (a == rest or rest - a in counts) and _has(counts, chosen, a, rest - a)), None)
+        if exact is not None:
+            chosen, rest = (first, exact, rest - exact) if rest > exact else (first, exact), 0
         while rest:
-            # The largest item that fits, or the pair that fills the rest exactly.
-            pair = next((a for a in fitting if a <= rest and _has(counts, chosen, a, rest - a)), None) \
-                if len(chosen) == 1 and len(fitting) < 400 else None
-            if pair is not None:
-                chosen += (pair, rest - pair) if rest > pair else (pair,)
-                rest = 0
-                break
             fit = next((a for a in _upto(fitting, rest) if counts[a] > chosen.count(a)), None)
             if fit is None:
                 break
@@ -92,7 +87,24 @@ def fillings(room: int, counts: dict[int, int], width: int) -> list[tuple[int, .
         if perfect >= width or len(found) >= 64:
             break
     unique = dict.fromkeys(tuple(sorted(c, reverse=True)) for _, c in sorted(found, key=lambda x: x[0]))
-    return list(unique)[:width]
+    undominated = (c for c in unique if not any(other != c and dominates(other, c) for other in unique))
+    return list(islice(undominated, width))
+
+
+def dominates(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
+    """Whether each item of ``filling`` can stand for some items of ``other``, and together for all.
+
+    ``other`` is then never needed: swapping its items for those leaves a packing as good.
+    """
+    if sum(other) > sum(filling):
+        return False
+    rooms = list(filling)
+    for length in other:  # longest first
+        at = next((i for i, room in enumerate(rooms) if room >= length), None)
+        if at is None:
+            return False
+        rooms[at] -= length
+    return True
 
 
 def _upto(descending: list[int], most: int):

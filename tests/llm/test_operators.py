@@ -96,6 +96,14 @@ def test_bin_completion_finds_the_fewest_bins(seed):
     assert sum(n for _, n in bin_completion.pack_lengths(Counter(items), 20)) == _fewest_bins(items)
 
 
+def test_fillings_are_exact_and_undominated():
+    assert bin_completion.dominates((7, 3), (4, 3, 3)) and not bin_completion.dominates((4, 3, 3), (7, 3))
+    assert bin_completion.fillings(10, {7: 1, 4: 1, 3: 3}, 3) == [(7, 3)]
+    many = dict.fromkeys(range(2, 2000, 2), 1)  # many lengths: pairs are still completed exactly
+    found = bin_completion.fillings(2001, many | {3: 1}, 3)
+    assert sum(found[0]) == 2001 and all(not bin_completion.dominates(a, b) for a in found for b in found if a != b)
+
+
 def test_packing_covers_all_tokens(docs, nothing, tokenizer):
     definition, library = tokenizer_definition("byte_bpe_50k.json"), tokenizer("byte_bpe_50k.json")
     pieces = packing.pack_documents(docs, definition, 512).collect()
