@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import vocab
 from ..functions.text import model_family
+from .ranking import exact_quantiles
 
 
 def metric_aggs(label: str = "label", prediction: str = "prediction") -> list[Column]:
@@ -66,18 +67,16 @@ def band_offsets(df: DataFrame, label: str = "label", prediction: str = "oof",
     """Low and high quantiles of the log residual (exact, linear interpolation).
 
     With ``approx_accuracy`` the quantiles come from Spark's approximate
-    percentile sketch instead, for calibration sets too large to hold each
-    group's distinct residuals in memory.
+    percentile sketch instead, which saves a sort.
     """
-    r = log_residual(F.col(label), F.col(prediction))
-    lo, hi = quantiles
+    by = by or []
+    residuals = df.select(*by, log_residual(F.col(label), F.col(prediction)).alias("__r"))
     if approx_accuracy:
-        q = F.percentile_approx(r, [lo, hi], approx_accuracy)
+        found = residuals.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                           F.percentile_approx("__r", list(quantiles), approx_accuracy).alias("quantiles"))
     else:
-        q = F.percentile(r, F.array(F.lit(lo), F.lit(hi)))
-    aggs = [F.count(F.lit(1)).alias("rows"), q.alias("__q")]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return grouped.select(*(by or []), "rows", F.col("__q")[0].alias("p10"), F.col("__q")[1].alias("p90"))
+        found = exact_quantiles(residuals, "__r", quantiles, by)
+    return found.select(*by, "rows", F.col("quantiles")[0].alias("p10"), F.col("quantiles")[1].alias("p90"))
 
 
 def apply_band(prediction: Column, p10: Column, p90: Column) -> tuple[Column, Column]:

@@ -1,4 +1,4 @@
-"""Distributed dense ranking and size-checked broadcasts.
+"""Distributed dense ranking, exact quantiles and size-checked broadcasts.
 
 ``ordered_index`` numbers rows 1..n in a total order without moving all rows
 into one task: rows are range-partitioned on the order key (Spark samples the
@@ -47,6 +47,57 @@ def ordered_index(df: DataFrame, order: list[Column | str], name: str = "seq",
             .drop("__pid", "__pos", "__off"))
 
 
+def exact_quantiles(df: DataFrame, value: str, quantiles: list[float] | tuple[float, ...],
+                    by: list[str] | None = None) -> DataFrame:
+    """Quantiles of ``value`` with linear interpolation, whatever the size of a group.
+
+    Returns ``by``, ``rows`` and ``quantiles`` (an array, null without values).
+    Equal values are counted first. The counts are cut into ranges of values,
+    and only the ranges that hold a wanted rank are sorted, so no task holds
+    more than one range. Nulls in ``value`` count as rows only.
+    """
+    spark, by = df.sparkSession, by or []
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__rows"))
+    ranged = counts.repartitionByRange(*by, value).select(
+        *by, F.col(value).alias("__v"), "__rows", F.when(F.col(value).isNotNull(), F.col("__rows")).otherwise(0).alias("__n"),
+        F.spark_partition_id().alias("__part"))
+    path = work_path(spark, "value_ranges")
+    ranged.write.mode("errorifexists").parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+
+    group = Window.partitionBy(*(by or [F.lit(0)]))
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = (ranged.groupBy(*by, "__part").agg(F.sum("__n").alias("__size"), F.sum("__rows").alias("__rows"))
+             .select(*[F.col(c).alias(f"__by_{c}") for c in by], F.col("__part").alias("__at"), "__size",
+                     F.sum("__rows").over(group).alias("rows"), F.sum("__size").over(group).alias("__total"),
+                     F.coalesce(F.sum("__size").over(group.orderBy("__part").rowsBetween(*earlier)), F.lit(0)).alias("__before")))
+    place = [F.lit(q) * (F.col("__total") - 1) for q in quantiles]
+
+    def holds(rank: Column, start: Column, size: str) -> Column:
+        return (start <= rank) & (rank < start + F.col(size))
+
+    wanted = F.col("__total") == 0
+    for p in place:
+        wanted |= holds(F.floor(p), F.col("__before"), "__size") | holds(F.ceil(p), F.col("__before"), "__size")
+    same = F.col("__part") == F.col("__at")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"__by_{c}"))
+    within = F.sum("__n").over(Window.partitionBy(*by, "__part").orderBy("__v").rowsBetween(*earlier))
+    near = (ranged.drop("__rows").join(sizes.where(wanted), same)
+            .withColumn("__start", F.col("__before") + F.coalesce(within, F.lit(0))))
+    ends = []
+    for i, p in enumerate(place):
+        ends += [F.max(F.when(holds(rank, F.col("__start"), "__n"), F.col("__v"))).alias(f"__{name}{i}")
+                 for name, rank in (("low", F.floor(p)), ("high", F.ceil(p)))]
+    found = near.groupBy(*by).agg(F.max("rows").alias("rows"), F.max("__total").alias("__total"), *ends)
+    between = []
+    for i, p in enumerate(place):
+        low, high, share = F.col(f"__low{i}"), F.col(f"__high{i}"), p - F.floor(p)
+        between.append(F.when(low == high, low).otherwise((1 - share) * low + share * high))
+    return found.select(*by, F.coalesce("rows", F.lit(0)).alias("rows"),
+                        F.when(F.col("__total") > 0, F.array(*between)).alias("quantiles"))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
 

@@ -26,6 +26,7 @@ from ..operators import features as feat
 from ..operators import fit_runs
 from ..operators import resampling as rs
 from ..operators import splitting as spl
+from ..operators.ranking import exact_quantiles
 from .cleaning import clean_snapshots, listings_version, rows_with_label
 
 SAMPLERS = ["none", "random_over", "smotenc", "gaussian_jitter"]
@@ -414,9 +415,8 @@ def band_calibration_by_family(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_bands(residuals: DataFrame, slack: float = 1e-9) -> DataFrame:
     """Bands of residuals (target, family, r) per family. Differences up to ``slack`` count as equal."""
-    ends = F.percentile("r", F.array(*map(F.lit, vocab.BAND_QUANTILES)))
-    overall = residuals.groupBy("target").agg(ends.alias("all"))
-    own = residuals.groupBy("target", "family").agg(F.count(F.lit(1)).alias("rows"), ends.alias("own"))
+    overall = exact_quantiles(residuals, "r", vocab.BAND_QUANTILES, ["target"]).select("target", F.col("quantiles").alias("all"))
+    own = exact_quantiles(residuals, "r", vocab.BAND_QUANTILES, ["target", "family"]).withColumnRenamed("quantiles", "own")
     inside = lambda q: F.avg(F.col("r").between(q[0] - slack, q[1] + slack).cast("int"))
     return (residuals.join(own.join(overall, "target"), ["target", "family"])
             .groupBy("target", "family").agg(
