@@ -39,6 +39,6 @@ def test_broken_nodes_only_harm_the_rows_that_meet_them(spark):
     scored = node_tables.score_ensembles(rows, dict.fromkeys((5, 6, 7, 8), vector), spark.createDataFrame(nodes, NODES),
                                          dict.fromkeys((5, 6, 7, 8), [F.col("a").alias("actual")]))
     got = {(r["spec_id"], r["row_id"]): r["score"] for r in scored.collect()}
-    want = {(5, 1): math.expm1(0.75), (5, 2): None, (5, 3): math.expm1(1.25), (5, 4): None,
-            **{(6, i): None for i in range(1, 5)}, **{(7, i): 0.0 for i in range(1, 5)}}
-    assert got == pytest.approx(want, rel=1e-14)  # the last digit of expm1 depends on the processor
+    near = lambda score: pytest.approx(score, rel=1e-14)  # the last digit of expm1 depends on the processor
+    assert got == {(5, 1): near(math.expm1(0.75)), (5, 2): None, (5, 3): near(math.expm1(1.25)), (5, 4): None,
+                   **{(6, i): None for i in range(1, 5)}, **{(7, i): 0.0 for i in range(1, 5)}}
