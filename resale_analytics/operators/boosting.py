@@ -94,7 +94,7 @@ def _best_splits(bins: _Bins, node: np.ndarray, weight: np.ndarray, error: np.nd
 def _grow_tree(bins: _Bins, weight: np.ndarray, error: np.ndarray, usable: np.ndarray,
                settings: dict[str, Any]) -> tuple[np.ndarray, np.ndarray]:
     """One tree for ``error``: its nodes (value, left child, feature, threshold), and the value that every row gets."""
-    rate, least = settings["stepSize"], max(1, settings.get("minInstancesPerNode", 1))
+    rate, least = settings.get("stepSize", 0.1), max(1, settings.get("minInstancesPerNode", 1))
     depth, room = settings.get("maxDepth", 12), settings.get("maxLeaves", np.inf) - 1
     node, given, levels, numbered = np.zeros(len(error), int), np.zeros(len(error)), [], 0
     while True:

@@ -96,5 +96,5 @@ def test_out_of_fold_predictions(split):
 
 def test_leaf_limits():
     for model, leaves in (("gbt_histogram", 31), ("gbt_wide", 63)):
-        assert 2 ** est.DEFAULTS[model]["maxDepth"] <= leaves
+        assert est.DEFAULTS[model]["maxLeaves"] == leaves
     assert vocab.SEED == 42
