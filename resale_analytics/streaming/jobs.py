@@ -260,9 +260,10 @@ def page_listings_stream(spark: SparkSession, source: str, out_root: str, checkp
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source(source))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.persist()
-        fields = cd.card_fields(pg.card_structure(pages))
+        pages = batch.select("page_key", *cd.PAGE_COLUMNS).persist()  # without their HTML, which would fill the memory
+        fields = cd.card_fields(pg.card_structure(batch, pages.count()))
         fresh = cd.new_per_run(fields, pages)
         seen = _earlier(spark, out_root, batch_id, NEW_SCHEMA).select("run_id", "listing_id").distinct()
         out = fresh.join(seen, ["run_id", "listing_id"], "left_anti")
