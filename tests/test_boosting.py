@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,13 @@ def test_tables_without_rows_or_with_one(spark):
     model = boosting.fit_boosted(one, {"maxIter": 2, "stepSize": 0.1})
     assert model.transform(one).first()["prediction"] == pytest.approx(one.first()["label"])
     assert model.transform(rows.limit(0)).count() == 0
+
+
+def test_the_trees_stay_in_storage(spark):
+    rows = _rows(spark, 200)
+    model = boosting.fit_boosted(rows, {"maxIter": 5, "stepSize": 0.2, "maxDepth": 3})
+    assert spark.read.parquet(model.path).count() == 6
+    model.transform(rows).count()
+    assert not any(isinstance(value, (pd.DataFrame, np.ndarray)) for value in vars(model).values())
+    size, feature, number, members = model.short_trees.value
+    assert size.sum() == len(feature) == len(number) == len(model.nodes) and members == 1
