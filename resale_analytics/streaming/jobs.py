@@ -8,19 +8,15 @@ job resumes from its checkpoint.
 
 The jobs that remember every id forever keep them in the output tables
 themselves: a batch reads only the folders of earlier batch ids, so a replay
-sees the same state as the first attempt. ``ingest_recent`` forgets ids, keeps
-the others in Spark's state store, and writes through the Parquet sink.
+sees the same state as the first attempt. ``ingest_recent`` forgets ids, and a
+batch reads only those that the one before it still remembered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from .. import session as sess
@@ -135,34 +131,15 @@ def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Which of a day's rows counts as the first to arrive.
 ARRIVAL_ORDER = ["ingested_at", "file_name", "line_no", "row_id"]
-_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _first_of_each_day(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(ARRIVAL_ORDER, na_position="first").drop_duplicates(["listing_id", "day"])
 
 
-def _new_arrivals(days: int):
-    """The state function of ``ingest_recent``: a listing's state is the day of its row kept last."""
+def _kept_days(last: Column, found: Column, days: int) -> Column:
+    """struct(last, kept): the days in ``found`` (in order) that are at least ``days`` after the one kept before."""
+    def step(acc: Column, day: Column) -> Column:
+        new = F.struct(day.alias("last"), F.array_append(acc["kept"], day).alias("kept"))
+        return F.when(acc["last"].isNull() | (day - acc["last"] >= days), new).otherwise(acc)
 
-    def choose(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first = None  # one row a day, however many arrive
-        for chunk in chunks:
-            first = _first_of_each_day(chunk if first is None else pd.concat([first, chunk]))
-        last, kept = state.get[0] if state.exists else None, []
-        for day, row in zip(first["day"], first["row"]):
-            if last is None or day - last >= days:
-                last = int(day)
-                kept.append(row)
-        state.update((last,))
-        # A row may be ``days`` days late; two more cover the parts of days and the time zone.
-        state.setTimeoutTimestamp((last + days + 2) * 86_400_000)
-        yield pd.DataFrame({"row": kept}, dtype=object)
-
-    return choose
+    return F.aggregate(found, F.struct(last.alias("last"), F.array().cast("array<int>").alias("kept")), step)
 
 
 def ingest_recent(spark: SparkSession, source: str, files: DataFrame, out_root: str, checkpoint: str,
@@ -170,29 +147,50 @@ def ingest_recent(spark: SparkSession, source: str, files: DataFrame, out_root:
     """Ingest listing rows, keeping the first to arrive of each id and forgetting the id ``days`` days later.
 
     A row is a repeat when a kept row of its id arrived less than ``days`` days
-    before. Days are those of ``ingested_at``. The ids are in Spark's state
-    store, one number each, and expire by watermark: no batch reads earlier
-    output, and the state doesn't grow with the history. Rows that are more
-    than ``days`` days older than the newest of earlier batches are too late
-    and left out, and so are rows without ``ingested_at``.
-
-    Each task first keeps one row for each id and day, so the rows without an
-    id, which are one group, don't crowd the task that holds their state.
+    before. Days are those of ``ingested_at``. Rows that are more than ``days``
+    days older than the newest of earlier batches are too late and left out,
+    and so are rows without ``ingested_at``.
+
+    Beside the output, each batch writes the ids it remembers with the day of
+    their last kept row. The next batch reads those alone, so neither the
+    memory of ids nor the work of a batch grows with the history.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = (reader.parquet(stream_source(source)).where(F.col("ingested_at").isNotNull())
-            .join(broadcast_if_small(files.select("file_name").distinct()), "file_name", "left_semi")
-            .select("listing_id", *ARRIVAL_ORDER, F.unix_date(F.to_date("ingested_at")).alias("day"),
-                    F.to_json(F.struct(*schema.fieldNames()), _TIMES).alias("row")))
-    fewer = rows.mapInPandas(lambda chunks: map(_first_of_each_day, chunks), rows.schema)
-    new = (fewer.withWatermark("ingested_at", f"{days} days").groupBy("listing_id")
-           .applyInPandasWithState(_new_arrivals(days), "row string", "last int", "append", GroupStateTimeout.EventTimeTimeout))
-    _run(new.select(F.from_json("row", schema, _TIMES).alias("row")).select("row.*").writeStream.format("parquet")
-         .outputMode("append").option("path", out_root).option("checkpointLocation", checkpoint))
-    return spark.read.schema(schema).parquet(out_root)
+    stream = (reader.parquet(stream_source(source)).where(F.col("ingested_at").isNotNull())
+              .join(broadcast_if_small(files.select("file_name").distinct()), "file_name", "left_semi")
+              .select(*schema.fieldNames()))
+    remembered, newest_rows = f"{out_root.rstrip('/')}_remembered", f"{out_root.rstrip('/')}_newest"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = _earlier(spark, newest_rows, batch_id, "newest timestamp").agg(F.max("newest")).first()[0]
+        batch.agg(F.max("ingested_at").cast("timestamp").alias("newest")).write.mode("overwrite") \
+            .parquet(_batch_path(newest_rows, batch_id))
+        if newest is not None:
+            batch = batch.where(F.col("ingested_at") >= F.lit(newest) - F.make_dt_interval(F.lit(days)))
+        day = F.unix_date(F.to_date("ingested_at"))
+        first = first_by_key(batch.withColumn("__day", day), ["listing_id", "__day"], ARRIVAL_ORDER)
+        found = first.groupBy("listing_id").agg(F.sort_array(F.collect_list("__day")).alias("__days"),
+                                                F.collect_list(F.struct("__day", F.struct(*schema.fieldNames()).alias("row"))).alias("__rows"))
+        known = _earlier(spark, remembered, batch_id, "listing_id string, last int", last_only=True) \
+            .select(F.col("listing_id").alias("__id"), F.col("last").alias("__last"))
+        both = found.join(known, found.listing_id.eqNullSafe(known["__id"]), "full")
+        chosen = _kept_days(F.col("__last"), F.coalesce("__days", F.array().cast("array<int>")), days)
+        rows = F.filter("__rows", lambda r: F.array_contains(F.col("__chosen.kept"), r["__day"]))
+        both.withColumn("__chosen", chosen).select(
+            F.coalesce("listing_id", "__id").alias("listing_id"), F.col("__chosen.last").alias("last"),
+            F.transform(rows, lambda r: r["row"]).alias("rows")).write.mode("overwrite").parquet(f"{checkpoint}_chosen/{batch_id}")
+        done = spark.read.parquet(f"{checkpoint}_chosen/{batch_id}")
+        # A row may be ``days`` days late; two more cover the parts of days and the time zone.
+        oldest = F.unix_date(F.to_date(F.lit(newest))) - 2 * days - 2 if newest is not None else F.lit(None)
+        done.where(F.coalesce(F.col("last") >= oldest, F.lit(True))).select("listing_id", "last") \
+            .write.mode("overwrite").parquet(_batch_path(remembered, batch_id))
+        done.select(F.inline("rows")).write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return spark.read.schema(schema).parquet(out_root).select(*schema.fieldNames())
 
 
 def stream_ingest_watermarked(spark: SparkSession, folder: str, days: int = 120) -> DataFrame:

@@ -118,6 +118,19 @@ def test_recent_ingest_goes_on_after_a_stop(spark):
     assert sorted(r.row_id for r in got.collect()) == [1, 3, 4, 6, 8, 9]
 
 
+def test_recent_ingest_remembers_no_more_than_it_needs(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-memory-")
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    rows = spark.createDataFrame([(1, "f", 1, "a", 0), (2, "f", 2, "b", 100), (3, "f", 3, "c", 101)],
+                                 "row_id bigint, file_name string, line_no int, listing_id string, d int")
+    rows = rows.select("*", F.timestamp_seconds(F.col("d") * 86400).alias("ingested_at"))
+    for day in (0, 100, 101):  # in order of arrival
+        rows.where(F.col("d") == day).coalesce(1).write.mode("append").parquet(source)
+        jobs.ingest_recent(spark, source, spark.createDataFrame([("f",)], "file_name string"), out, f"{scratch}/progress", 10)
+    assert sorted(r.row_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+    assert {r.listing_id for r in spark.read.parquet(f"{out}_remembered/batch_id=2").collect()} == {"b", "c"}
+
+
 def test_rows_wait_for_their_file_entry(spark, tables_small):
     scratch = tempfile.mkdtemp(prefix="stream-wait-")
     staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "source")
