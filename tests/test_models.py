@@ -144,3 +144,10 @@ def test_saved_and_exported_models_reproduce_the_fitted_one(spark, name, setting
         cases = spark.createDataFrame(spec.parity_cases, rows.drop("price_cad").schema.add("expected", "double"))
         scored = pt.score_trees(cases, st, tables.drop("weight"), tables.select("tree_id", "weight").distinct())
         assert all(r.score == pytest.approx(r.expected, abs=1e-4) for r in scored.join(cases, "row_id").collect())
+
+
+def test_vectors_become_a_matrix_without_python_lists():
+    import pyarrow as pa
+    from resale_analytics.operators import mlp
+    column = pa.array([[0.0, 1.0], [2.0, 3.0], [4.0, 5.0]])
+    assert mlp._matrix(column[1:]).tolist() == [[2.0, 3.0], [4.0, 5.0]]
