@@ -171,3 +171,19 @@ def test_bins_and_quotas_match_plain_python(spark, tables_small):
         over = training.random_oversample(spark, tables_small, target)
         per_bin = {r.bin: r.n for r in over.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).collect()}
         assert per_bin == {b: q for b, (_, q) in quota.items()}
+
+
+def test_nearest_rows_in_a_block_equal_a_plain_search():
+    import numpy as np
+    import pandas as pd
+    from resale_analytics.operators import neighbors
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"row_id": range(50), "a": rng.normal(size=50), "b": rng.normal(size=50),
+                         "c": rng.choice(np.array(["x", "y", None], object), 50)})
+    seeds = rows[:neighbors.ROWS_AT_ONCE * 2 + 3]
+    found = neighbors._local_topk(3, 0.5, ["a", "b"], ["c"])(seeds, rows)
+    for s in seeds.itertuples():
+        want = sorted(((s.a - r.a) ** 2 + (s.b - r.b) ** 2 + 0.5 * (s.c is not r.c and s.c != r.c), r.row_id)
+                      for r in rows.itertuples() if r.row_id != s.row_id)[:3]
+        own = found[found["seed_row_id"] == s.row_id].sort_values("dist")
+        assert list(own["nb_row_id"]) == [row for _, row in want]
