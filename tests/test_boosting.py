@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from resale_analytics.operators import boosting
+from resale_analytics.operators import boosting, features
 from .test_models import _rows
 
 
@@ -98,3 +99,15 @@ def test_the_trees_stay_in_storage(spark):
     assert not any(isinstance(value, (pd.DataFrame, np.ndarray)) for value in vars(model).values())
     size, feature, number, members = model.short_trees.value
     assert size.sum() == len(feature) == len(number) == len(model.nodes) and members == 1
+
+
+def test_plans_hold_no_fitted_constants(spark):
+    rows = _rows(spark, 200).withColumn("storage_gb", F.when(F.col("row_id") % 7 > 0, F.col("storage_gb")))
+    model = boosting.fit_boosted(rows.where("row_id > 20"), {"maxIter": 5, "stepSize": 0.2, "maxDepth": 3})
+    stats = model.feature_stats
+    raw = rows.select("*", *features.raw_fields(stats))
+    want = features.preprocessing_model(stats).transform(rows).select(vector_to_array("features").alias("x")).toPandas()["x"]
+    assert (features.vectors(stats, raw.toArrow()) == np.stack(want)).all()
+
+    plan = model.transform(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(str(mean) in plan for mean in stats.means if mean % 1)
