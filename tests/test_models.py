@@ -151,3 +151,11 @@ def test_vectors_become_a_matrix_without_python_lists():
     from resale_analytics.operators import mlp
     column = pa.array([[0.0, 1.0], [2.0, 3.0], [4.0, 5.0]])
     assert mlp._matrix(column[1:]).tolist() == [[2.0, 3.0], [4.0, 5.0]]
+
+
+def test_scoring_sends_only_the_columns_it_needs(spark):
+    rows = _rows(spark, 60)
+    model = est.fit_model(rows, "gbt_histogram", {"maxIter": 2})
+    seen = est.predict(model, rows.withColumn("page_text", F.lit("long")), ["row_id"])
+    assert "page_text" not in seen._jdf.queryExecution().optimizedPlan().toString()
+    assert seen.columns == ["row_id", "prediction"] and seen.count() == 60
