@@ -98,3 +98,10 @@ def test_leaf_limits():
     for model, leaves in (("gbt_histogram", 31), ("gbt_wide", 63)):
         assert est.DEFAULTS[model]["maxLeaves"] == leaves
     assert vocab.SEED == 42
+
+
+def test_folds_are_written_once(spark):
+    train = _rows(spark, 90)
+    rows = training.with_folds(train, train)
+    assert rows.inputFiles() and "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["count"] for r in rows.groupBy("fold").count().collect()) == [30, 30, 30]
