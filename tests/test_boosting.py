@@ -111,3 +111,12 @@ def test_plans_hold_no_fitted_constants(spark):
 
     plan = model.transform(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert not any(str(mean) in plan for mean in stats.means if mean % 1)
+
+
+def test_released_trees_are_read_again(spark):
+    rows = _rows(spark, 200)
+    model = boosting.fit_boosted(rows, {"maxIter": 5, "stepSize": 0.2, "maxDepth": 3})
+    before = model.transform(rows).agg(F.sum("prediction")).first()[0]
+    model.release()
+    assert "short_trees" not in vars(model)
+    assert model.transform(rows).agg(F.sum("prediction")).first()[0] == pytest.approx(before)
