@@ -105,3 +105,11 @@ def test_folds_are_written_once(spark):
     rows = training.with_folds(train, train)
     assert rows.inputFiles() and "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r["count"] for r in rows.groupBy("fold").count().collect()) == [30, 30, 30]
+
+
+def test_settings_of_a_fold_share_their_constants(spark, monkeypatch):
+    fitted, fit = [], training.feat.fit_feature_stats
+    monkeypatch.setattr(training.feat, "fit_feature_stats", lambda rows: fitted.append(1) or fit(rows))
+    monkeypatch.setattr(training.est, "fit_feature_stats", lambda rows: fitted.append(1) or fit(rows))
+    training.tune(spark, _rows(spark, 90), "ridge", "none", 2)
+    assert len(fitted) == 4  # one for each fold, one for the chosen model
