@@ -113,3 +113,9 @@ def test_odd_tables_clean_like_reference(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_same_rows(jobs.clean_snapshots(spark, odd), run_sql(odd, sql.CLEAN_SNAPSHOTS_SQL), ["row_id"])
+
+
+def test_annotated_rows_leave_the_raw_texts_behind(spark):
+    annotated = cleaning.annotate(cleaning.first_sightings(_listings(spark, {"listing_id": "a"})))
+    assert not {"title", "price", "shipping"} & set(annotated.columns)
+    assert "listing_id" in annotated.columns
